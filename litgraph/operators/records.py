@@ -41,15 +41,14 @@ def records_without_identifier(records: DataFrame,
 def standing_records(records: DataFrame, key_col: str = "source_key") -> DataFrame:
     """One cleaned record per id triple: the one with the greatest key.
 
-    The choice is an aggregation (``max`` of a struct led by the key), so
-    each map task keeps only its best record per triple before the shuffle:
+    The choice is an aggregation (``max_by`` the key), so each map task
+    keeps only its best record per triple before the shuffle:
     a triple repeated by a third of all records still moves one row per task.
     """
     rec = clean_records(records, key_col)
     rec = rec.where(~no_identifier(rec))
     payload = [c for c in rec.columns if c not in ARTICLE_KEY]
-    lead = ["source_key"]
-    best = F.max(F.struct(*lead, *[c for c in payload if c not in lead]))
+    best = F.max_by(F.struct(*payload), "source_key")
     return (rec.groupBy(*ARTICLE_KEY).agg(best.alias("_r"))
             .select(*ARTICLE_KEY, "_r.*")
             .select("source_key", *TEXT_FIELDS, "abstract", "authors",

@@ -58,3 +58,16 @@ def table_path(data_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside ``data_dir``."""
     sep = "" if data_dir.endswith("/") else "/"
     return f"{data_dir}{sep}{name}.parquet"
+
+
+def stager(spark: SparkSession, root: str):
+    """A ``stage(df, name)`` function writing Parquet below ``root``.
+
+    Each staged result is written once and read back with its schema, which
+    cuts the lineage and lets several later steps share it.
+    """
+    def stage(df, name):
+        path = f"{root}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    return stage
