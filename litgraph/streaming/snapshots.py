@@ -1,0 +1,79 @@
+"""A keyed result table that Structured Streaming batches merge into.
+
+Each micro-batch writes the merged table as a new snapshot folder
+``_snapshot=<batch id>``.  A batch that is replayed after a failure overwrites its own
+snapshot with the same content, and a snapshot is only visible once its
+write job has committed, so readers always see the last complete batch.
+Together with the query's checkpoint this makes the sink safe to restart.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+
+    def _all(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(f"{self.schema}, _snapshot long").parquet(self.root)
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def latest_batch(self) -> int | None:
+        df = self._all()
+        if df is None:
+            return None
+        return df.select(F.max("_snapshot")).first()[0]
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest snapshot (older than batch ``before`` if given)."""
+        df = self._all()
+        empty = self.spark.createDataFrame([], self.schema)
+        if df is None:
+            return empty
+        pick = df if before is None else df.where(F.col("_snapshot") < before)
+        last = pick.select(F.max("_snapshot")).first()[0]
+        if last is None:
+            return empty
+        return pick.where(F.col("_snapshot") == last).drop("_snapshot")
+
+    def merge(self, batch_id: int, rows: DataFrame,
+              combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Write snapshot ``batch_id`` = combine(previous snapshot, rows)."""
+        previous = self.read(before=batch_id)
+        merged = combine(previous, rows.select(*previous.columns))
+        (merged.withColumn("_snapshot", F.lit(batch_id).cast("long")).write
+         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_snapshot").parquet(self.root))
+
+
+def replace_by_key(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Rows of ``new`` replace rows of ``old`` with the same key (nulls equal)."""
+    def combine(old: DataFrame, new: DataFrame) -> DataFrame:
+        k = new.select(*[F.col(c).alias(f"_k_{c}") for c in keys])
+        cond = [old[c].eqNullSafe(k[f"_k_{c}"]) for c in keys]
+        return old.join(k, cond, "left_anti").unionByName(new)
+    return combine
+
+
+def best_by(keys: list[str], order: list[str], smallest: bool = False
+            ) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Per key, keep the row with the greatest (or smallest) ``order``."""
+    def combine(old: DataFrame, new: DataFrame) -> DataFrame:
+        rows = old.unionByName(new)
+        rest = [c for c in rows.columns if c not in keys]
+        pick = F.min_by if smallest else F.max_by
+        return (rows.groupBy(*keys).agg(pick(F.struct(*rest), F.struct(*order)).alias("_r"))
+                .select(*keys, "_r.*"))
+    return combine
