@@ -27,7 +27,7 @@ class Graph:
     articles: DataFrame    # id, pmc, pmid, doi, full_title, publication_year, source_key
     authors: DataFrame     # id, first_name, sur_name, affiliations, n_authorships
     keywords: DataFrame    # id, keyword, tag, min_count, n_articles
-    wrote: DataFrame       # id, src (author), dst (article), keys..., priority
+    wrote: DataFrame       # id, src (author), dst (article), keys..., priority, affiliation
     present_in: DataFrame  # id, src (keyword), dst (article), keys..., count
 
     def tables(self) -> dict[str, DataFrame]:
@@ -37,10 +37,11 @@ class Graph:
 def wrote_table(rows: DataFrame) -> DataFrame:
     """Edge rows of author -> article with ids at both ends and priority."""
     src, dst = ids.author_id(), ids.article_id()
+    extra = ["affiliation"] if "affiliation" in rows.columns else []
     return rows.select(
         ids.edge_id("wrote", src, dst, F.col("priority")).alias("id"),
         src.alias("src"), dst.alias("dst"),
-        "first_name", "sur_name", *ARTICLE_KEY, "priority")
+        "first_name", "sur_name", *ARTICLE_KEY, "priority", *extra)
 
 
 def present_in_table(counts: DataFrame) -> DataFrame:
