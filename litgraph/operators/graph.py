@@ -73,8 +73,7 @@ def build_graph(records: DataFrame, lexicon: DataFrame,
     authors = rec.author_vertices(rows).select(
         ids.author_id().alias("id"), "first_name", "sur_name", "affiliations",
         "n_authorships")
-    tagged = kw.tag_tokens(kw.abstract_tokens(std), lexicon)
-    present_in = stage(present_in_table(kw.keyword_counts(kw.content_tokens(tagged), std)),
+    present_in = stage(present_in_table(kw.keyword_counts_of(std, lexicon)),
                        "present_in_staged")
     keywords = kw.keyword_vertices(present_in).select(
         ids.keyword_id().alias("id"), "keyword", "tag", "min_count", "n_articles")

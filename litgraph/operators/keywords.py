@@ -7,7 +7,7 @@ plus two shape rules, so the whole path stays inside the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import is_digits, is_word, tokens
@@ -65,7 +65,9 @@ def keyword_counts(content: DataFrame, articles: DataFrame,
 
     Every article of ``articles`` without a content token gets the
     placeholder ('', '', 0), so each article keeps at least one keyword edge.
-    ``carry`` columns must be functions of the article triple.
+    ``carry`` columns must be functions of the article triple.  (When the
+    tokens come straight from the articles, ``keyword_counts_of`` does the
+    same in one pass.)
     """
     counts = (content.groupBy(*ARTICLE_KEY, *carry, F.col("token").alias("keyword"),
                               "tag")
@@ -77,6 +79,34 @@ def keyword_counts(content: DataFrame, articles: DataFrame,
     return counts.unionByName(empty)
 
 
+def keyword_counts_of(standing: DataFrame, lexicon: DataFrame,
+                      carry: list[str] = ()) -> DataFrame:
+    """keyword_counts of the articles' abstracts, tokenised and tagged once.
+
+    Tokens that are not content (and a single null token for an empty
+    abstract) are kept as a null keyword, counted as zero; a window over the
+    article keeps that marker only for articles without any real keyword,
+    where it becomes the placeholder.  The articles arrive partitioned by
+    their triple, so neither the count nor the window needs a shuffle of its
+    own.
+    """
+    toks = standing.select(*ARTICLE_KEY, *carry,
+                           F.posexplode_outer(tokens("abstract")).alias("position", "token"))
+    toks = toks.withColumn("is_punct", F.coalesce(~is_word("token"), F.lit(True)))
+    tagged = tag_tokens(toks, lexicon)
+    real = F.col("token").isNotNull() & ~F.col("is_punct") & ~F.col("is_stop")
+    marked = tagged.select(*ARTICLE_KEY, *carry,
+                           F.when(real, F.col("token")).alias("keyword"),
+                           F.when(real, F.col("tag")).alias("tag"))
+    counts = (marked.groupBy(*ARTICLE_KEY, *carry, "keyword", "tag")
+              .agg(F.count("keyword").cast("int").alias("count")))
+    has_real = F.max(F.col("keyword").isNotNull()).over(Window.partitionBy(*ARTICLE_KEY))
+    return (counts.withColumn("_has", has_real)
+            .where(F.col("keyword").isNotNull() | ~F.col("_has"))
+            .select(*ARTICLE_KEY, *carry, F.coalesce("keyword", F.lit("")).alias("keyword"),
+                    F.coalesce("tag", F.lit("")).alias("tag"), "count"))
+
+
 def is_placeholder_keyword() -> F.Column:
     return (F.col("keyword") == "") & (F.col("tag") == "")
 

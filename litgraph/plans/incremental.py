@@ -109,8 +109,7 @@ def merge_records(store: GraphStore, records: DataFrame, lexicon: DataFrame) ->
 
     rows = rec.authorship_rows(changed)
     wrote_new = g.wrote_table(rows)
-    tagged = kw.tag_tokens(kw.abstract_tokens(changed), lexicon)
-    present_new = g.present_in_table(kw.keyword_counts(kw.content_tokens(tagged), changed))
+    present_new = g.present_in_table(kw.keyword_counts_of(changed, lexicon))
     articles_new = rec.article_vertices(changed).select(
         ids.article_id().alias("id"), *rec.TEXT_FIELDS, "source_key")
 

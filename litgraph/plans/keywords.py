@@ -24,10 +24,8 @@ def tagged(spark: SparkSession, data_dir: str, carry=()) -> DataFrame:
 
 def counts(spark: SparkSession, data_dir: str, carry=()) -> DataFrame:
     """keyword_counts, optionally carrying article columns such as the year."""
-    std = standing(spark, data_dir)
-    t = kw.tag_tokens(kw.abstract_tokens(std, list(carry)),
-                      tag_lexicon(spark, data_dir))
-    return kw.keyword_counts(kw.content_tokens(t), std, list(carry))
+    return kw.keyword_counts_of(standing(spark, data_dir), tag_lexicon(spark, data_dir),
+                                list(carry))
 
 
 def abstract_tokens(spark, data_dir):
