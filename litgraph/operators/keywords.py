@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.text import is_digits, is_word, tokens
 from ..schema import ARTICLE_KEY
 from .lexicon import broadcast_if_small
-from .ranking import top_k_per_group
+from .ranking import by_key_for_fanout, top_k_per_group
 
 
 def abstract_tokens(standing: DataFrame, carry: list[str] = ()) -> DataFrame:
@@ -152,23 +152,35 @@ def keyword_cooccurrence(counts: DataFrame, min_articles: int = 3) -> DataFrame:
 
     A pair can only reach the threshold if both keywords do, so keywords in
     fewer articles are removed before the self-join on the article; this is
-    exact and keeps the pair enumeration to keywords that can qualify.
+    exact and keeps the pair enumeration to keywords that can qualify.  The
+    remaining keywords get numeric ids (on a checkpointed vocabulary, so the
+    ids are fixed), pairs are counted on two longs instead of four strings,
+    and the names are joined back for the pairs that qualify.
     """
+    from ..session import work_root
+    work_root(counts.sparkSession)
     real = counts.where(~is_placeholder_keyword()).select(*ARTICLE_KEY, "keyword", "tag")
-    frequent = (real.groupBy("keyword", "tag").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") >= min_articles).drop("_n"))
-    kept = real.join(frequent, ["keyword", "tag"], "left_semi")
-    a = kept.select(*ARTICLE_KEY, F.col("keyword").alias("keyword_a"),
-                    F.col("tag").alias("tag_a"))
-    b = kept.select(*ARTICLE_KEY, F.col("keyword").alias("keyword_b"),
-                    F.col("tag").alias("tag_b"))
-    first = ((F.col("keyword_a") < F.col("keyword_b"))
-             | ((F.col("keyword_a") == F.col("keyword_b"))
-                & (F.col("tag_a") < F.col("tag_b"))))
-    pairs = a.join(b, ARTICLE_KEY).where(first)
-    return (pairs.groupBy("keyword_a", "tag_a", "keyword_b", "tag_b")
-            .agg(F.count(F.lit(1)).alias("n_articles"))
-            .where(F.col("n_articles") >= min_articles))
+    vocab = (real.groupBy("keyword", "tag").agg(F.count(F.lit(1)).alias("_n"))
+             .where(F.col("_n") >= min_articles).drop("_n")
+             .withColumn("kid", F.monotonically_increasing_id()).checkpoint())
+    kept = by_key_for_fanout(real.join(vocab, ["keyword", "tag"]).select(*ARTICLE_KEY, "kid"),
+                             ARTICLE_KEY)
+    a = kept.withColumnRenamed("kid", "ka")
+    b = kept.withColumnRenamed("kid", "kb")
+    pairs = (a.join(b, ARTICLE_KEY).where(F.col("ka") < F.col("kb"))
+             .groupBy("ka", "kb").agg(F.count(F.lit(1)).alias("n_articles"))
+             .where(F.col("n_articles") >= min_articles))
+    va = vocab.select(F.col("kid").alias("ka"), F.col("keyword").alias("k1"),
+                      F.col("tag").alias("t1"))
+    vb = vocab.select(F.col("kid").alias("kb"), F.col("keyword").alias("k2"),
+                      F.col("tag").alias("t2"))
+    named = pairs.join(va, "ka").join(vb, "kb")
+    first = ((F.col("k1") < F.col("k2"))
+             | ((F.col("k1") == F.col("k2")) & (F.col("t1") < F.col("t2"))))
+    pick = lambda x, y: F.when(first, F.col(x)).otherwise(F.col(y))
+    return named.select(pick("k1", "k2").alias("keyword_a"), pick("t1", "t2").alias("tag_a"),
+                        pick("k2", "k1").alias("keyword_b"), pick("t2", "t1").alias("tag_b"),
+                        "n_articles")
 
 
 def lexicon_from_gold_tags(tagged_tokens: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.ids import key_hash
 from ..schema import ARTICLE_KEY
 from ..session import work_root
+from .ranking import by_key_for_fanout
 
 
 def real_authorships(rows: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def coauthor_pairs(rows: DataFrame) -> DataFrame:
     pairs, which is the output itself, and the join key is the article, so
     a prolific author does not concentrate the work in one task.
     """
-    au = real_authorships(rows)
+    au = by_key_for_fanout(real_authorships(rows), ARTICLE_KEY)
     a = au.select(*ARTICLE_KEY, F.col("sur_name").alias("sur_name_a"),
                   F.col("first_name").alias("first_name_a"))
     b = au.select(*ARTICLE_KEY, F.col("sur_name").alias("sur_name_b"),

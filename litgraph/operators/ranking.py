@@ -28,3 +28,16 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column],
     w = Window.partitionBy(*group_cols).orderBy(*order)
     return (df.withColumn(rank_col, F.row_number().over(w).cast("int"))
             .where(F.col(rank_col) <= k))
+
+
+def by_key_for_fanout(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` into the session's shuffle partitions.
+
+    Use before a self-join whose output is much larger than its input (all
+    pairs within a key).  Adaptive execution sizes partitions by input bytes
+    and could put a small input, and so the whole fan-out, in one task; an
+    explicit partition count is kept as is.  Both sides of the self-join then
+    share this partitioning, so it is the join's only shuffle.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
