@@ -13,7 +13,7 @@ from ..session import fresh_dir
 from ..functions import ids
 from ..sources.tables import tag_lexicon, tagged_tokens
 from .records import standing
-from .sqltext import AUTHORSHIP, KEYWORD_COUNTS, STANDING, TAGGED, TOKENS
+from .sqltext import AUTHORSHIP, KEYWORD_COUNTS, STANDING, TAGGED, TOKENS, vertex_id
 
 
 def tagged(spark: SparkSession, data_dir: str, carry=()) -> DataFrame:
@@ -106,6 +106,14 @@ def present_in_edges(spark, data_dir):
     return spark.read.schema(edges.schema).parquet(path)
 
 
+PRESENT_IN_EDGES_SQL = f"""
+with {STANDING}, {TOKENS}, {TAGGED}, {KEYWORD_COUNTS}
+select {vertex_id("keyword-", "keyword", "tag")} as keyword_id,
+       {vertex_id("art-", "pmc", "pmid", "doi")} as article_id,
+       keyword, tag, pmc, pmid, doi, count
+from kw_counts"""
+
+
 def top_keywords_per_article(spark, data_dir):
     """Each article's five strongest keywords by count."""
     return kw.top_keywords_per_article(counts(spark, data_dir))

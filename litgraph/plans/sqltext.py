@@ -79,3 +79,18 @@ kw_counts as (
   select s.pmc, s.pmid, s.doi, '', '', 0 from standing s
   where not exists (select 1 from content c
                     where c.pmc = s.pmc and c.pmid = s.pmid and c.doi = s.doi))"""
+
+
+def key_hash(*parts: str) -> str:
+    """DuckDB expression: the md5 of the length-prefixed parts (see functions.ids)."""
+    pieces = " || ".join(f"cast(length(cast({p} as varchar)) as varchar) || ':' || "
+                         f"cast({p} as varchar)" for p in parts)
+    return f"md5({pieces})"
+
+
+def vertex_id(prefix: str, *parts: str) -> str:
+    return f"'{prefix}' || {key_hash(*parts)}"
+
+
+def edge_id(label: str, *parts: str) -> str:
+    return f"'e-' || {key_hash(repr(label), *parts)}"
