@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import ids
 from ..schema import ARTICLE_KEY
+from ..session import spread
 from . import keywords as kw
 from . import records as rec
 
@@ -66,7 +67,7 @@ def build_graph(records: DataFrame, lexicon: DataFrame,
     so staging them computes the parse and the tokenising once.
     """
     stage = stage or (lambda df, name: df)
-    std = stage(rec.standing_records(records, key_col), "standing")
+    std = spread(stage(rec.standing_records(records, key_col), "standing"), ARTICLE_KEY)
     articles = rec.article_vertices(std).select(
         ids.article_id().alias("id"), *rec.TEXT_FIELDS, "source_key")
     rows = rec.authorship_rows(std)

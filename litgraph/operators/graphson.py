@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import utrim
+from ..session import spread
 from .graph import Graph
 
 EDGE_T = "struct<id:string,inV:string,outV:string,properties:map<string,variant>>"
@@ -47,7 +48,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     a string).
     """
     t = utrim("line")
-    parsed = lines.withColumn("v", F.expr("try_parse_json(line)"))
+    parsed = spread(lines).withColumn("v", F.expr("try_parse_json(line)"))
     whole = t.startswith("{") & t.endswith("}") & F.col("v").isNotNull()
     id_ok = F.expr("schema_of_variant(variant_get(v, '$.id')) = 'STRING'")
     label_ok = F.expr("schema_of_variant(variant_get(v, '$.label')) = 'STRING'")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import clean, utrim
 from ..schema import ARTICLE_KEY
+from ..session import spread
 
 TEXT_FIELDS = ["pmc", "pmid", "doi", "full_title", "publication_year"]
 
@@ -45,7 +46,7 @@ def standing_records(records: DataFrame, key_col: str = "source_key") -> DataFra
     keeps only its best record per triple before the shuffle:
     a triple repeated by a third of all records still moves one row per task.
     """
-    rec = clean_records(records, key_col)
+    rec = spread(clean_records(records, key_col), ARTICLE_KEY)
     rec = rec.where(~no_identifier(rec))
     payload = [c for c in rec.columns if c not in ARTICLE_KEY]
     best = F.max_by(F.struct(*payload), "source_key")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import graphson as gs
-from ..session import fresh_dir
+from ..session import Keeper, fresh_dir
 from ..sources.tables import graphson_lines
 
 
@@ -140,8 +140,9 @@ def load_graphson(spark, data_dir):
     present_in (integer weights), the quarantined lines and the schema
     violations; returns the vertex rows.
     """
-    c = classified(spark, data_dir)
-    d = gs.standing_documents(c)
+    keep = Keeper()
+    c = keep(classified(spark, data_dir))
+    d = keep(gs.standing_documents(c))
     e = gs.document_edges(d)
     v = gs.loaded_vertices(d)
     path = fresh_dir(spark, "loaded")
@@ -159,4 +160,5 @@ def load_graphson(spark, data_dir):
          .write.mode("overwrite").parquet(f"{path}/{label}"))
     gs.corrupt_lines(c).write.mode("overwrite").parquet(f"{path}/quarantine")
     gs.schema_violations(d, e).write.mode("overwrite").parquet(f"{path}/violations")
+    keep.release()
     return stored

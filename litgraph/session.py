@@ -71,3 +71,41 @@ def stager(spark: SparkSession, root: str):
         df.write.mode("overwrite").parquet(path)
         return spark.read.schema(df.schema).parquet(path)
     return stage
+
+
+class Keeper:
+    """Persists the DataFrames a multi-output job reuses, and releases them.
+
+    ``keep(df)`` persists ``df`` (memory, spilling to disk) and returns it;
+    ``release()`` unpersists everything kept.  A lost executor only costs
+    recomputing the lost blocks from their lineage.
+    """
+
+    def __init__(self):
+        self._kept = []
+
+    def __call__(self, df):
+        from pyspark import StorageLevel
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._kept.append(df)
+        return df
+
+    def release(self) -> None:
+        for df in self._kept:
+            df.unpersist()
+        self._kept = []
+
+
+def spread(df, keys=()):
+    """Repartition a scan that has fewer partitions than the cluster has cores.
+
+    Heavy per-row work (parsing, tokenising) runs one task per partition.  A
+    large table arrives in many splits and is returned as is; a table stored
+    as one or two files would otherwise be processed by one or two tasks.
+    With ``keys`` the rows are hash-partitioned by them, which later
+    aggregations and windows on the same keys can reuse.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
