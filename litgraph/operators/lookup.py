@@ -147,7 +147,7 @@ def search(graph: Graph, probes: DataFrame) -> DataFrame:
                    & (index["term"] == p["term"]))
 
     def all_in(q, t):
-        return F.forall(q, lambda x: F.array_contains(t, x))
+        return F.size(F.array_except(q, F.coalesce(t, F.array().cast("array<string>")))) == 0
 
     def ok(f):
         q = F.col(f"q_{f}")

@@ -101,7 +101,7 @@ def coauthor_components(rows: DataFrame, max_rounds: int = 200) -> DataFrame:
 
 
 def influence_rank(rows: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                   max_rounds: int = 2000) -> DataFrame:
+                   max_rounds: int = 2000, check_every: int = 5) -> DataFrame:
     """PageRank of authors over undirected, unweighted co-author links.
 
     score(v) = (1-d)/N + d * (sum over linked u of score(u)/links(u) + S/N),
@@ -113,7 +113,8 @@ def influence_rank(rows: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     Only linked authors are iterated as a DataFrame: each round joins the
     link table (weighted by 1/links(src)) with the current scores and sums
     by target.  The scores are checkpointed every round, so each round
-    starts from a stored table and the plan never grows.
+    starts from a stored table and the plan never grows; the change is
+    measured every ``check_every`` rounds, which saves a job per round.
     """
     spark = rows.sparkSession
     work_root(spark)
@@ -139,7 +140,7 @@ def influence_rank(rows: DataFrame, damping: float = 0.85, tol: float = 1e-10,
              .select("node", F.lit(1.0 / n).alias("score")).checkpoint())
     lone = 1.0 / n                      # score of each author without links
     base = (1 - damping) / n
-    for _ in range(max_rounds):
+    for i in range(max_rounds):
         s = n_dangling * lone
         contrib = (weighted.join(ranks.withColumnRenamed("node", "src"), "src")
                    .groupBy(F.col("dst").alias("node"))
@@ -150,9 +151,12 @@ def influence_rank(rows: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                            F.coalesce("_c", F.lit(0.0)) + F.lit(s / n))).alias("score"))
                .checkpoint())
         new_lone = base + damping * s / n
+        ranks, old_lone, lone = new.drop("_old"), lone, new_lone
+        if i % check_every != check_every - 1:
+            continue
+        # the change of this round; earlier rounds changed more (contraction)
         delta = (new.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0] or 0.0)
-        delta += n_dangling * abs(new_lone - lone)
-        ranks, lone = new.drop("_old"), new_lone
+        delta += n_dangling * abs(lone - old_lone)
         if delta < tol:
             break
     else:
