@@ -212,3 +212,48 @@ def dense_index(df: DataFrame, order_cols: list[str],
     return (mid.join(F.broadcast(offsets), "_part")
             .withColumn(index_col, (F.col("_offset") + local).cast("bigint"))
             .drop("_mid", "_part", "_offset"))
+
+
+def _accent_table() -> tuple[str, str]:
+    """Characters that are a letter plus combining marks, and that letter.
+
+    Built by rule from the canonical decompositions of the Unicode database
+    shipped with Python, for the code points below U+3000.
+    """
+    import unicodedata
+    src, dst = [], []
+    for cp in range(0x80, 0x3000):
+        ch = chr(cp)
+        d = unicodedata.normalize("NFD", ch)
+        if len(d) > 1 and all(unicodedata.combining(x) for x in d[1:]):
+            src.append(ch)
+            dst.append(d[0])
+    return "".join(src), "".join(dst)
+
+
+def folded_name(c: Column) -> Column:
+    """Name key for variant detection: accents folded, lower case, no
+    hyphens, apostrophes, periods or white space."""
+    from ..functions.text import WHITE_SPACE
+    src, dst = _accent_table()
+    t = F.lower(F.translate(c, src, dst))
+    return F.regexp_replace(t, rf"[-'.{WHITE_SPACE}]", "")
+
+
+def author_name_variants(rows: DataFrame) -> DataFrame:
+    """Author names that fold to the same key, listed together for review.
+
+    Placeholder rows are left out.  One row per folded (sur_name,
+    first_name) key held by two or more distinct spellings, with each
+    spelling and its number of authorships.
+    """
+    real = rows.where(~((F.col("first_name") == "") & (F.col("sur_name") == "")))
+    per_name = (real.groupBy("sur_name", "first_name")
+                .agg(F.count(F.lit(1)).alias("n_authorships"))
+                .withColumn("norm_sur_name", folded_name(F.col("sur_name")))
+                .withColumn("norm_first_name", folded_name(F.col("first_name"))))
+    return (per_name.groupBy("norm_sur_name", "norm_first_name")
+            .agg(F.count(F.lit(1)).alias("n_variants"),
+                 F.array_sort(F.collect_list(F.struct("sur_name", "first_name",
+                                                      "n_authorships"))).alias("variants"))
+            .where(F.col("n_variants") > 1))

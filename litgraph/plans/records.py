@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import records as ops
 from ..sources.tables import article_records
-from ..functions.text import TRIM_PATTERN
+from ..functions.text import TRIM_PATTERN, WHITE_SPACE
 from .sqltext import AUTHORSHIP, STANDING, trimmed
 
 
@@ -152,3 +152,27 @@ with {STANDING}
 select pmc, pmid, doi, full_title,
        row_number() over (order by pmc, pmid, doi) - 1 as index
 from standing"""
+
+
+def author_name_variants(spark, data_dir):
+    """Author names that differ only by accents, case, hyphens, periods or spaces."""
+    return ops.author_name_variants(authorship(spark, data_dir))
+
+
+def _folded(x: str) -> str:
+    return (f"regexp_replace(lower(strip_accents({x})), "
+            f"'[-''.{WHITE_SPACE}]', '', 'g')")
+
+
+AUTHOR_NAME_VARIANTS_SQL = f"""
+with {STANDING}, {AUTHORSHIP}
+, per_name as (select sur_name, first_name, count(*) as n_authorships,
+                      {_folded("sur_name")} as norm_sur_name,
+                      {_folded("first_name")} as norm_first_name
+               from authorship where not (first_name = '' and sur_name = '')
+               group by sur_name, first_name)
+select norm_sur_name, norm_first_name, count(*) as n_variants,
+       list({{'sur_name': sur_name, 'first_name': first_name,
+              'n_authorships': n_authorships}} order by sur_name, first_name, n_authorships)
+         as variants
+from per_name group by norm_sur_name, norm_first_name having count(*) > 1"""
