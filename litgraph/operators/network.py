@@ -101,7 +101,7 @@ def coauthor_components(rows: DataFrame, max_rounds: int = 200) -> DataFrame:
 
 
 def influence_rank(rows: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                   max_rounds: int = 2000, check_every: int = 5) -> DataFrame:
+                   max_rounds: int = 2000, check_every: int = 10) -> DataFrame:
     """PageRank of authors over undirected, unweighted co-author links.
 
     score(v) = (1-d)/N + d * (sum over linked u of score(u)/links(u) + S/N),
@@ -112,9 +112,11 @@ def influence_rank(rows: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     same score, which follows a scalar recurrence computed on the driver.
     Only linked authors are iterated as a DataFrame: each round joins the
     link table (weighted by 1/links(src)) with the current scores and sums
-    by target.  The scores are checkpointed every round, so each round
-    starts from a stored table and the plan never grows; the change is
-    measured every ``check_every`` rounds, which saves a job per round.
+    by target.  Each round refers to the previous scores once, so the plan
+    grows by one join and one aggregation per round; the rounds in between
+    are persisted, and every ``check_every`` rounds the scores are
+    checkpointed (cutting the lineage) and the change of the last round is
+    measured, so ``check_every`` rounds cost one job.
     """
     spark = rows.sparkSession
     work_root(spark)
@@ -140,23 +142,27 @@ def influence_rank(rows: DataFrame, damping: float = 0.85, tol: float = 1e-10,
              .select("node", F.lit(1.0 / n).alias("score")).checkpoint())
     lone = 1.0 / n                      # score of each author without links
     base = (1 - damping) / n
+    kept = []
     for i in range(max_rounds):
         s = n_dangling * lone
-        contrib = (weighted.join(ranks.withColumnRenamed("node", "src"), "src")
-                   .groupBy(F.col("dst").alias("node"))
-                   .agg(F.sum(F.col("score") * F.col("w")).alias("_c")))
-        new = (ranks.join(contrib, "node", "left")
-               .select("node", F.col("score").alias("_old"),
-                       (F.lit(base) + F.lit(damping) * (
-                           F.coalesce("_c", F.lit(0.0)) + F.lit(s / n))).alias("score"))
-               .checkpoint())
-        new_lone = base + damping * s / n
-        ranks, old_lone, lone = new.drop("_old"), lone, new_lone
+        # every linked author has a linked neighbour, so it receives a share
+        new = (weighted.join(ranks.withColumnRenamed("node", "src"), "src")
+               .groupBy(F.col("dst").alias("node"))
+               .agg(F.sum(F.col("score") * F.col("w")).alias("_c"))
+               .select("node", (F.lit(base) + F.lit(damping) * (
+                   F.col("_c") + F.lit(s / n))).alias("score")))
+        old_ranks, old_lone, lone = ranks, lone, base + damping * s / n
         if i % check_every != check_every - 1:
+            ranks = new.persist()
+            kept.append(ranks)
             continue
-        # the change of this round; earlier rounds changed more (contraction)
-        delta = (new.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0] or 0.0)
+        ranks = new.checkpoint()
+        delta = (ranks.join(old_ranks.withColumnRenamed("score", "_old"), "node")
+                 .agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0] or 0.0)
         delta += n_dangling * abs(lone - old_lone)
+        for df in kept:
+            df.unpersist()
+        kept = []
         if delta < tol:
             break
     else:
