@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import graphson as gs
-from ..session import Keeper, fresh_dir
+from ..session import Keeper, fresh_dir, stager
 from ..sources.tables import graphson_lines
 
 
@@ -92,10 +92,12 @@ def prune_dangling_edges(spark, data_dir):
     The repaired documents are written as JSON lines; the summary is read
     back from the same run's result.
     """
-    summary, text = gs.prune_edges(documents(spark, data_dir))
+    keep = Keeper()
+    summary, text = gs.prune_edges(keep(documents(spark, data_dir)))
     path = fresh_dir(spark, "pruned_edges")
     text.select("document").write.mode("overwrite").text(f"{path}/graphson")
     summary.write.mode("overwrite").parquet(f"{path}/summary")
+    keep.release()
     return spark.read.schema(summary.schema).parquet(f"{path}/summary")
 
 
@@ -109,12 +111,13 @@ def repair_graphson(spark, data_dir):
     remaining keywords.
     """
     d, e = docs_and_edges(spark, data_dir)
-    kept = gs.prune_keywords(d, e)
     order = (F.when(F.col("label") == "article", 0).when(F.col("label") == "author", 1)
              .otherwise(2))
     path = fresh_dir(spark, "repaired")
-    (kept.select(order.alias("_o"), "line_id", "line").orderBy("_o", "line_id")
-     .select("line").write.mode("overwrite").text(path))
+    kept = stager(spark, path)(gs.prune_keywords(d, e).select(
+        "id", "label", order.alias("_o"), "line_id", "line"), "kept")
+    (kept.orderBy("_o", "line_id").select("line")
+     .write.mode("overwrite").text(f"{path}/graphson"))
     return kept.select("id", "label")
 
 
