@@ -202,3 +202,20 @@ def lexicon_from_gold_tags(tagged_tokens: DataFrame) -> DataFrame:
         "word", F.col("_b.t").alias("tag"), F.col("_b.p").alias("pos"),
         F.col("n").cast("bigint").alias("n"),
         ((-F.col("_b.nt")) / F.col("n")).cast("double").alias("share"))
+
+
+def keyword_degree_histogram(counts: DataFrame) -> DataFrame:
+    """Keywords per degree bucket, to size adjacency rows before an export.
+
+    The degree of a keyword is its number of articles (placeholder
+    included).  Bucket b holds degrees in [2^b, 2^(b+1)); each row gives the
+    bucket's bounds, its number of keywords and their largest degree.
+    """
+    deg = counts.groupBy("keyword", "tag").agg(F.count(F.lit(1)).alias("degree"))
+    b = F.floor(F.log2(F.col("degree"))).cast("int")
+    return (deg.withColumn("bucket", b).groupBy("bucket")
+            .agg(F.count(F.lit(1)).alias("n_keywords"), F.max("degree").alias("max_degree"))
+            .select("bucket", F.expr("shiftleft(cast(1 as bigint), bucket)").alias("min_degree"),
+                    F.expr("shiftleft(cast(1 as bigint), bucket + 1) - 1")
+                    .alias("max_bucket_degree"),
+                    "n_keywords", "max_degree"))

@@ -253,3 +253,19 @@ select * from (
               order by total desc, keyword, tag) as integer) as rank,
          keyword, tag, cast(total as bigint) as total
   from tot) where rank <= 5"""
+
+
+def keyword_degree_histogram(spark, data_dir):
+    """Keywords per power-of-two degree bucket, to size adjacency rows."""
+    return kw.keyword_degree_histogram(counts(spark, data_dir))
+
+
+KEYWORD_DEGREE_HISTOGRAM_SQL = f"""
+with {STANDING}, {TOKENS}, {TAGGED}, {KEYWORD_COUNTS}
+, deg as (select keyword, tag, count(*) as degree from kw_counts group by keyword, tag)
+select cast(floor(log2(degree)) as integer) as bucket,
+       cast(1 as bigint) << cast(floor(log2(degree)) as integer) as min_degree,
+       (cast(1 as bigint) << (cast(floor(log2(degree)) as integer) + 1)) - 1
+         as max_bucket_degree,
+       count(*) as n_keywords, max(degree) as max_degree
+from deg group by all"""
