@@ -153,23 +153,30 @@ def keyword_cooccurrence(counts: DataFrame, min_articles: int = 3) -> DataFrame:
     A pair can only reach the threshold if both keywords do, so keywords in
     fewer articles are removed before the self-join on the article; this is
     exact and keeps the pair enumeration to keywords that can qualify.  The
-    remaining keywords get numeric ids (on a checkpointed vocabulary, so the
-    ids are fixed), pairs are counted on two longs instead of four strings,
-    and the names are joined back for the pairs that qualify.
+    remaining keywords get gap-free ids below the vocabulary size V (a dense
+    index on a checkpointed vocabulary), each pair is counted under one long
+    key ka * V + kb instead of four strings, and the names are joined back
+    for the pairs that qualify.
     """
     from ..session import work_root
     work_root(counts.sparkSession)
     real = counts.where(~is_placeholder_keyword()).select(*ARTICLE_KEY, "keyword", "tag")
-    vocab = (real.groupBy("keyword", "tag").agg(F.count(F.lit(1)).alias("_n"))
-             .where(F.col("_n") >= min_articles).drop("_n")
-             .withColumn("kid", F.monotonically_increasing_id()).checkpoint())
+    from .records import dense_index
+    frequent = (real.groupBy("keyword", "tag").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") >= min_articles).drop("_n"))
+    vocab = dense_index(frequent, ["keyword", "tag"], "kid").checkpoint()
+    size = vocab.count()
     kept = by_key_for_fanout(real.join(vocab, ["keyword", "tag"]).select(*ARTICLE_KEY, "kid"),
                              ARTICLE_KEY)
     a = kept.withColumnRenamed("kid", "ka")
     b = kept.withColumnRenamed("kid", "kb")
+    # one long key per pair: ids are gap-free below ``size``
     pairs = (a.join(b, ARTICLE_KEY).where(F.col("ka") < F.col("kb"))
-             .groupBy("ka", "kb").agg(F.count(F.lit(1)).alias("n_articles"))
-             .where(F.col("n_articles") >= min_articles))
+             .select((F.col("ka") * F.lit(size) + F.col("kb")).alias("_pair"))
+             .groupBy("_pair").agg(F.count(F.lit(1)).alias("n_articles"))
+             .where(F.col("n_articles") >= min_articles)
+             .select(F.expr(f"_pair div {size}").alias("ka"),
+                     (F.col("_pair") % F.lit(size)).alias("kb"), "n_articles"))
     va = vocab.select(F.col("kid").alias("ka"), F.col("keyword").alias("k1"),
                       F.col("tag").alias("t1"))
     vb = vocab.select(F.col("kid").alias("kb"), F.col("keyword").alias("k2"),
