@@ -12,6 +12,7 @@ nothing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,10 +33,30 @@ def bucket(cols: list[str], n: int = BUCKETS) -> F.Column:
 
 
 class GraphStore:
-    """Five bucketed Parquet tables below ``root``."""
+    """Five bucketed Parquet tables below ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
-        self.spark, self.root, self.buckets = spark, root, buckets
+    The bucket count defaults to the session's shuffle partitions, which are
+    sized to the cluster.  It is recorded in the store when the store is
+    created, and a reopened store always uses the recorded count.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+        self.spark, self.root = spark, root
+        self._schemas: dict[str, str] = {}
+        stored = self._stored_buckets()
+        if stored is not None:
+            buckets = stored
+        elif buckets is None:
+            buckets = int(spark.conf.get("spark.sql.shuffle.partitions", str(BUCKETS)))
+        self.buckets = buckets
+
+    def _stored_buckets(self) -> int | None:
+        try:
+            return self.spark.read.parquet(f"{self.root}/_layout").first()["buckets"]
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
         self._schemas: dict[str, str] = {}
 
     def _path(self, name):
@@ -47,6 +68,8 @@ class GraphStore:
          .partitionBy("_bucket").parquet(self._path(name)))
 
     def create(self, graph: g.Graph) -> None:
+        (self.spark.createDataFrame([(self.buckets,)], "buckets int")
+         .write.mode("overwrite").parquet(f"{self.root}/_layout"))
         for name, df in graph.tables().items():
             self._schemas[name] = df.schema.simpleString()
             self._write(name, df, "overwrite")
