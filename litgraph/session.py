@@ -9,7 +9,6 @@ temporary directory.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -48,10 +47,7 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the work root for one job run."""
     root = work_root(spark)
     sep = "" if root.endswith("/") else "/"
-    path = f"{root}{sep}{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}{sep}{name}-{uuid.uuid4().hex[:12]}"
 
 
 def table_path(data_dir: str, name: str) -> str:
