@@ -1,0 +1,36 @@
+"""Connected components of links whose node ids are hashes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from .tables import stored
+
+
+def components(links: DataFrame) -> DataFrame:
+    """Columns node and component (its least node) for every node of ``links`` (a, b).
+
+    Each pass lets every node follow its least neighbour and then works on the
+    links that remain between the followed nodes.  As ids are hashes, a pass
+    leaves only a fraction of the nodes, also on long chains.  Null ends are
+    ignored; repeated links and links of a node with itself do no harm.
+    """
+    links = links.where("a is not null and b is not null")
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    found = None
+    while True:
+        follows = stored(both.groupBy(F.col("a").alias("node")).agg(
+            F.min(F.least("a", "b")).alias("next")), "follows")
+        if found is None:
+            found = follows.withColumnRenamed("next", "component")
+        else:
+            found = stored(found.join(
+                follows.withColumnRenamed("node", "component"), "component", "left").select(
+                "node", F.coalesce("next", "component").alias("component")), "components")
+        start, end = (follows.select(F.col("node").alias(c), F.col("next").alias(f"next_{c}"))
+                      for c in "ab")
+        both = stored(both.join(start, "a").join(end, "b").where("next_a <> next_b").select(
+            F.col("next_a").alias("a"), F.col("next_b").alias("b")).distinct(), "links")
+        if both.isEmpty():
+            return found
