@@ -30,25 +30,27 @@ FENCE = 3.0
 UPPER = {"symbol_share": 0.08, "capital_share": 0.35, "exclamation_share": 0.10,
          "duplicate_line_share": 0.40, "mean_word_length": 5.0}
 
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+
 
 def _let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` evaluated once per row."""
+    """``body(value)`` with ``value`` evaluated once per row, wherever the optimizer moves it."""
     return F.transform(F.array(value), body)[0]
 
 
-def _repeated_words(hashes: Column) -> Column:
-    """Number of words inside windows whose hash occurs at least twice.
+def _repeated_words(words: Column) -> Column:
+    """Number of words inside five-word windows that occur at least twice.
 
-    ``hashes`` holds one hash per window start.  Starts of equal windows are
-    neighbours once (hash, start) pairs are sorted; the words covered by the
-    sorted starts are the distances between them, each at most one window.
+    Starts of equal windows are neighbours once (hash, start) pairs are sorted;
+    the words covered by the sorted starts are the distances between them, each
+    at most one window.
     """
     def covered(starts: Column) -> Column:
         last = F.element_at(starts, -1) + WINDOW
         following = F.concat(F.slice(starts, 2, F.size(starts)), F.array(last))
         return F.aggregate(
             F.zip_with(starts, following, lambda a, b: F.least(b - a, F.lit(WINDOW))),
-            F.lit(0).cast("long"), lambda total, n: total + n)
+            F.lit(0), lambda total, n: total + n)
 
     def equal_neighbours(pairs: Column) -> Column:
         found = F.filter(
@@ -58,38 +60,51 @@ def _repeated_words(hashes: Column) -> Column:
             lambda pair: pair.isNotNull())
         return F.sort_array(F.array_distinct(F.flatten(found)))
 
-    pairs = F.sort_array(F.transform(
-        hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("start"))))
-    repeated = F.size(F.array_distinct(hashes)) < F.size(hashes)
-    return F.when(repeated, _let(_let(pairs, equal_neighbours), covered)).otherwise(F.lit(0))
-
+    def repeated(windows: Column) -> Column:
+        pairs = F.sort_array(F.transform(
+            windows, lambda h, i: F.struct(h.alias("hash"), i.alias("start"))))
+        return F.when(F.size(F.array_distinct(windows)) < F.size(windows),
+                      _let(_let(pairs, equal_neighbours), covered)).otherwise(F.lit(0))
+
+    def windows(hashes: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(hashes) - WINDOW),
+                           lambda i: F.xxhash64(*(F.get(hashes, i + k) for k in range(WINDOW))))
+
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    return F.when(F.size(words) > WINDOW, _let(_let(hashes, windows), repeated)
+                  ).otherwise(F.lit(0)).cast("long")
+
+
+def _text_counts(repeats: bool) -> Column:
+    """Struct of the word, character and line counts of the column text."""
+    def counted(text: Column, words: Column, lines: Column) -> Column:
+        counts = {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.array_join(words, "")),
+            "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_lines": F.size(lines),
+            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+            "n_exclamations": F.regexp_count(text, F.lit("!")),
+        } | ({"n_repeat_words": _repeated_words(words)} if repeats else {})
+        return F.struct(*(n.cast("long").alias(name) for name, n in counts.items()))
 
-def _basics(docs: DataFrame) -> DataFrame:
-    """``docs`` with the struct ``_basics``: word array and character counts of each text."""
     text = F.coalesce(F.col("text"), F.lit(""))
     words = F.array_remove(F.split(text, WHITE_SPACE), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \x09-\x0D]"))
-    return docs.withColumn("_words", words).withColumn("_lines", lines).withColumn(
-        "_basics", F.struct(
-            F.size("_words").cast("long").alias("n_words"),
-            F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-            F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-            (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long")
-            .alias("n_dup_lines"),
-            F.size("_lines").cast("long").alias("n_lines"),
-            F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
-            F.regexp_count(text, F.lit("!")).cast("long").alias("n_exclamations")))
-
-
-def _measures(basics: Column) -> dict[str, Column]:
+    return _let(words, lambda w: _let(lines, lambda found: counted(text, w, found)))
+
+
+def _measures(counts: Column) -> dict[str, Column]:
     """The measures that get limits, as shares of a text's words, characters or lines."""
-    chars, words = (F.greatest(basics[c], F.lit(1)) for c in ("word_chars", "n_words"))
+    chars, words, lines = (F.greatest(counts[c], F.lit(1))
+                           for c in ("word_chars", "n_words", "n_lines"))
     return {
-        "symbol_share": basics["n_symbols"] / chars,
-        "capital_share": basics["n_capitals"] / chars,
-        "exclamation_share": basics["n_exclamations"] / chars,
-        "duplicate_line_share": basics["n_dup_lines"] / F.greatest(basics["n_lines"], F.lit(1)),
-        "mean_word_length": basics["word_chars"] / words,
+        "symbol_share": counts["n_symbols"] / chars,
+        "capital_share": counts["n_capitals"] / chars,
+        "exclamation_share": counts["n_exclamations"] / chars,
+        "duplicate_line_share": counts["n_dup_lines"] / lines,
+        "mean_word_length": counts["word_chars"] / words,
     }
 
 
@@ -97,23 +112,25 @@ def group_limits(docs: DataFrame) -> DataFrame:
     """Upper limits of every measure for each (lang, source) of ``docs``.
 
     Columns: group_lang, group_source, limits (struct with a double per
-    measure).  Documents below the least number of words are left out.  A null
+    measure).  Documents below the least number of words do not count.  A null
     language or source is a group like any other.
     """
-    basics = F.col("_basics")
-    measured = _basics(docs).where(basics["n_words"] >= MIN_WORDS).select(
+    measured = docs.select(
         F.col("lang").alias("group_lang"), F.col("source").alias("group_source"),
-        *(m.alias(name) for name, m in _measures(basics).items()))
+        _let(_text_counts(repeats=False), lambda counts: F.when(
+            counts["n_words"] >= MIN_WORDS,
+            F.struct(*(m.alias(name) for name, m in _measures(counts).items())))).alias("of"))
     own = measured.groupBy("group_lang", "group_source").agg(
-        F.count(F.lit(1)).alias("n"),
-        *(F.kll_sketch_agg_double(name).alias(name) for name in UPPER))
+        F.count("of").alias("n"),
+        *(F.kll_sketch_agg_double(F.col("of")[name]).alias(name) for name in UPPER))
     shared = own.groupBy(F.col("group_lang").alias("shared_lang")).agg(
         *(F.kll_merge_agg_double(name).alias(f"shared_{name}") for name in UPPER))
     joined = own.join(shared, F.col("group_lang").eqNullSafe(F.col("shared_lang")))
 
     def limit(name: str, least: float) -> Column:
         sketch = F.when(F.col("n") >= SMALL_GROUP, F.col(name)).otherwise(F.col(f"shared_{name}"))
-        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+        low, middle, high = (F.when(F.kll_sketch_get_n_double(sketch) > 0,
+                                    F.kll_sketch_get_quantile_double(sketch, F.lit(q)))
                              for q in (0.25, 0.5, 0.75))
         return F.greatest(high + FENCE * (high - low), middle + least).alias(name)
 
@@ -122,35 +139,28 @@ def group_limits(docs: DataFrame) -> DataFrame:
 
 
 def judge(docs: DataFrame) -> DataFrame:
-    """``docs`` with its measures and the columns ``base_failed`` and ``kept``.
+    """``docs`` with its counts and the columns ``base_failed`` and ``kept``.
 
     Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words (long),
     base_failed and kept (boolean); ``docs`` needs text, lang and source, and
     input columns with those names are replaced.  A null or empty text has no
     words and fails.  Repeated rows are judged alike.
     """
-    added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-             "base_failed", "kept"]
-    docs = docs.drop(*added)
-    limits = group_limits(docs)
-    basics = F.col("_basics")
-    hashes = F.transform(F.col("_words"), lambda w: F.xxhash64(w))
-    windows = F.when(basics["n_words"] >= WINDOW, F.transform(
-        F.sequence(F.lit(0), F.size("_hashes") - WINDOW),
-        lambda i: F.xxhash64(*(F.get("_hashes", i + k) for k in range(WINDOW))))
-    ).otherwise(F.array().cast("array<bigint>"))
-    judged = (_basics(docs).withColumn("_hashes", hashes).withColumn("_windows", windows)
-              .withColumn("n_repeat_words", _repeated_words(F.col("_windows")).cast("long"))
-              .join(limits, F.col("lang").eqNullSafe(F.col("group_lang"))
-                    & F.col("source").eqNullSafe(F.col("group_source")), "left"))
-    failed = ((basics["n_words"] < MIN_WORDS)
-              | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * basics["n_words"]))
-    within = F.lit(True)
-    for name, measure in _measures(basics).items():
-        within &= F.coalesce(measure <= F.col("limits")[name], F.lit(True))
-    return judged.select(
-        *docs.columns, *(basics[c].alias(c) for c in added[:4]), "n_repeat_words",
-        failed.alias("base_failed"), (~failed & within).alias("kept"))
+    docs = docs.drop(*COUNTS, "base_failed", "kept")
+
+    def verdict(counts: Column) -> Column:
+        failed = ((counts["n_words"] < MIN_WORDS)
+                  | (100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * counts["n_words"]))
+        within = F.lit(True)
+        for name, measure in _measures(counts).items():
+            within &= F.coalesce(measure <= F.col("limits")[name], F.lit(True))
+        return F.struct(*(counts[c].alias(c) for c in COUNTS), failed.alias("base_failed"),
+                        (~failed & within).alias("kept"))
+
+    return (docs.join(group_limits(docs), F.col("lang").eqNullSafe(F.col("group_lang"))
+                      & F.col("source").eqNullSafe(F.col("group_source")), "left")
+            .withColumn("_verdict", _let(_text_counts(repeats=True), verdict))
+            .select(*docs.columns, "_verdict.*"))
 
 
 def document_quality(spark, data_dir):
