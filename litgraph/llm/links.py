@@ -16,7 +16,7 @@ def components(links: DataFrame) -> DataFrame:
     leaves only a fraction of the nodes, also on long chains.  Null ends are
     ignored; repeated links and links of a node with itself do no harm.
     """
-    links = links.where("a is not null and b is not null")
+    links = stored(links.where("a is not null and b is not null"), "links")
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     found = None
     while True:

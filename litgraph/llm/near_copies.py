@@ -12,22 +12,22 @@ in which the two differ.
 
 from __future__ import annotations
 
+import math
 from functools import lru_cache
-from math import floor
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .links import components
 from .tables import read_corpus, stored
 from .words import mix, shingles, utf8_slices, word_hashes
 
-BLOCK = 2048
+TASK_SHINGLES = 3_000_000
 SIZE_BLOCKS = 8
+COMMON = 64
 BATCH_BYTES = 1 << 23
-PRINT = "doc_id long, n_shingles long, node long, parts array<bigint>, links array<bigint>"
 
 
 def _top(size: int, percent: int) -> tuple[int, int]:
@@ -44,15 +44,15 @@ def _bands(size: int, percent: int) -> list[tuple[int, int, int]]:
 
     A pair meets in the band of its larger set.  Sets up to ``top`` shingles
     that match differ in at most ``differ`` shingles; spare parts make up for
-    parts that hold no shingle of either set.
+    parts that are empty or too common to be compared.
     """
     out = []
     for band in range(_top(size, percent)[0], _top(size * 100 // percent, percent)[0] + 1):
         top = 1
         for _ in range(band):
             top = max(top + 1, top * 100 // percent)
-        differ = floor(2 * top * (100 - percent) / (100 + percent))
-        spare = 2 + differ // 12 if differ else 0
+        differ = math.floor(2 * top * (100 - percent) / (100 + percent))
+        spare = 2 + differ // 8 if differ else 0
         out.append((band, differ + 1 + spare, spare))
     return out
 
@@ -62,21 +62,24 @@ def _edges(parts: int) -> np.ndarray:
     return np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
 
 
-def part_prints(shingle_set: np.ndarray, percent: int) -> np.ndarray:
-    """Fingerprints of the parts of a sorted set, for each band it may match in.
+def part_prints(shingle_set: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of the parts of a sorted set for each band it may match in, and schemes.
 
-    Empty parts are left out while no more than the spare ones are empty.
+    A scheme is 1024 times the band plus the number of parts that the set can
+    still do without.  Empty parts are left out while there are spare ones.
     """
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingle_set), dtype=np.uint64)])
-    out = []
+    out, schemes = [], []
     for band, parts, spare in _bands(len(shingle_set), percent):
         cuts = np.concatenate([[0], np.searchsorted(shingle_set, _edges(parts)),
                                [len(shingle_set)]])
         full = np.diff(cuts) > 0
+        left = min(spare - parts + int(full.sum()), 1023)
         prints = mix(np.diff(sums[cuts]) + mix(
             np.arange(parts, dtype=np.uint64) + np.uint64(band << 32)))
-        out.append(prints[full] if parts - int(full.sum()) <= spare else prints)
-    return np.concatenate(out)
+        out.append(prints[full] if left >= 0 else prints)
+        schemes.append(np.full(len(out[-1]), band * 1024 + max(left, 0), np.int32))
+    return np.concatenate(out), np.concatenate(schemes)
 
 
 def matching(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -130,61 +133,105 @@ def shingle_sets(texts, width: int) -> list[np.ndarray]:
             for x in shingles(*word_hashes(data, bounds, fold=True), width)]
 
 
-def set_prints(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: size and hash of its shingle set, and the set's part fingerprints.
+def _set_hash(shingle_set: np.ndarray) -> int:
+    return int(mix(shingle_set).sum(dtype=np.uint64)) if len(shingle_set) else 0
 
-    Parts that an earlier row of the same batch has too are replaced by one link
-    to that row's set, so a large group of copies sends few rows.
-    """
+
+def set_hashes(docs: DataFrame, width: int) -> DataFrame:
+    """Per document: doc_id, n_shingles and node, the hash of its shingle set."""
     def run(batches):
         for batch in batches:
-            for row, _, bounds in utf8_slices(batch.column(1), BATCH_BYTES):
-                sets = shingle_sets(batch.column(1).slice(row, len(bounds) - 1), width)
-                nodes = np.array([int(mix(x).sum(dtype=np.uint64)) if len(x) else 0 for x in sets],
-                                 np.uint64)
-                prints = [part_prints(x, percent) if len(x) else x for x in sets]
-                counts = np.array([len(p) for p in prints])
-                flat, owner = np.concatenate(prints), np.repeat(np.arange(len(sets)), counts)
-                _, first, same = np.unique(flat, return_index=True, return_inverse=True)
-                leader = owner[first][same]
-                own = leader == owner
-                links = np.unique(np.stack([owner[~own], leader[~own]]), axis=1)
-
-                def lists(values, rows, n=len(sets)):
-                    cuts = np.searchsorted(rows, np.arange(n + 1)).astype(np.int32)
-                    return pa.ListArray.from_arrays(cuts, pa.array(values.view(np.int64)))
-
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(sets)).cast(pa.int64()),
-                     pa.array([len(x) for x in sets], pa.int64()), pa.array(nodes.view(np.int64)),
-                     lists(flat[own], owner[own]), lists(nodes[links[1]], links[0])],
-                    ["doc_id", "n_shingles", "node", "parts", "links"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, PRINT)
+            sets = shingle_sets(batch.column(1), width)
+            nodes = np.array([_set_hash(x) for x in sets], np.uint64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).cast(pa.int64()), pa.array([len(x) for x in sets], pa.int64()),
+                 pa.array(nodes.view(np.int64))], ["doc_id", "n_shingles", "node"])
 
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node long")
 
-def similar_sets(members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) between similar sets of one family.
 
-    ``members`` has family, node and text.  A family of more than one block of
-    sets is compared block against block, each pair of blocks in a task of its
-    own, so no task holds more than two blocks.
+def shared_parts(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between the sets that have an equal part.
+
+    A matching pair shares more parts than a set has to spare.  So a set whose
+    very common parts, such as those inside a passage of many documents, are no
+    more than its spare ones is not linked by them; a set made of common parts,
+    as in a large group of near copies, is.
     """
-    sizes = members.groupBy("family").agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tasks = (members.join(sizes, "family").withColumn("_own", block).withColumn("_other", other)
-             .withColumn("_low", F.least("_own", "_other"))
-             .withColumn("_high", F.greatest("_own", "_other")))
+    def run(batches):
+        for batch in batches:
+            for row, _, bounds in utf8_slices(batch.column(0), BATCH_BYTES):
+                found = {_set_hash(x): x for x in shingle_sets(
+                    batch.column(0).slice(row, len(bounds) - 1), width) if len(x)}
+                if found:
+                    prints, schemes = zip(*(part_prints(x, percent) for x in found.values()),
+                                          strict=True)
+                    nodes = np.repeat(np.array(list(found), np.uint64), list(map(len, prints)))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.concatenate(prints).view(np.int64)),
+                         pa.array(nodes.view(np.int64)), pa.array(np.concatenate(schemes))],
+                        ["part", "a", "scheme"])
+
+    parts = docs.select("text").mapInArrow(run, "part long, a long, scheme int")
+    same = Window.partitionBy("part")
+    shared = stored(parts.withColumn("b", F.min("a").over(same)).withColumn(
+        "last", F.max("a").over(same)).withColumn("n", F.count("a").over(same))
+        .where("b <> last").drop("last"), "shared_parts")
+    common = shared.where(F.col("n") > COMMON)
+    bound = common.groupBy("a", "scheme").agg(F.count("part").alias("held")).where(
+        F.col("held") > F.col("scheme") % 1024)
+    kept = common.drop("b").join(bound, ["a", "scheme"], "left_semi").withColumn(
+        "b", F.min("a").over(same))
+    return (shared.where(F.col("n") <= COMMON).select("a", "b").unionByName(kept.select("a", "b"))
+            .where("a <> b").distinct())
+
+
+def comparisons(members: DataFrame, percent: int) -> DataFrame:
+    """``members`` (family, node, n_shingles, ...) with task, once for each comparison it is in.
+
+    A family of up to TASK_SHINGLES shingles is one task.  A larger one is cut by
+    size band, as sets match only within a band or with the next, and a large
+    band by hash into blocks that are compared block against block.
+    """
+    total = Window.partitionBy("family")
+    step = math.log(100 / percent) + 1e-9
+    counted = (members.groupBy("family", F.floor(F.log("n_shingles") / step).cast("int")
+                               .alias("band")).agg(F.sum("n_shingles").alias("size"))
+               .withColumn("whole", F.sum("size").over(total) <= TASK_SHINGLES))
+    plans = counted.groupBy("family").agg(
+        F.first("whole").alias("whole"), F.map_from_entries(F.collect_list(F.struct(
+            "band", F.ceil(F.col("size") / TASK_SHINGLES).cast("int")))).alias("blocks"))
+    band = F.when(F.col("whole"), F.lit(0)).otherwise(
+        F.floor(F.log("n_shingles") / step).cast("int"))
+
+    def against(lower: Column, upper: Column, other: Column, name) -> Column:
+        blocks = F.coalesce(F.col("blocks")[other], F.lit(0))
+        return F.when(F.col("whole") | (blocks == 0), F.array().cast("array<string>")).otherwise(
+            F.transform(F.sequence(F.lit(0), blocks - 1),
+                        lambda j: F.concat_ws("-", lower, upper, *name(j))))
+
+    own = F.col("_own")
+    here = F.col("_band")
+    tasks = F.concat(
+        F.when(F.col("whole"), F.array(F.lit("all"))).otherwise(F.array().cast("array<string>")),
+        against(here, here, here, lambda j: (F.least(own, j), F.greatest(own, j))),
+        against(here, here + 1, here + 1, lambda j: (own, j)),
+        against(here - 1, here, here - 1, lambda j: (j, own)))
+    return (members.join(plans, "family").withColumn("_band", band)
+            .withColumn("_own", F.pmod(F.xxhash64("node"), F.coalesce(
+                F.col("blocks")[here], F.lit(1))).cast("int"))
+            .select(*members.columns, F.explode(tasks).alias("task")))
 
+
+def similar_sets(members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between similar sets of one family; ``members`` also has their text."""
     def compare(table: pa.Table) -> pa.Table:
         nodes, sets = table["node"].to_numpy(), shingle_sets(table["text"], width)
         pairs = np.array(matching(sets, percent), np.int64).reshape(-1, 2)
         return pa.table({"a": nodes[pairs[:, 0]], "b": nodes[pairs[:, 1]]})
 
-    return (tasks.select("family", "_low", "_high", "node", "text")
-            .groupBy("family", "_low", "_high").applyInArrow(compare, "a long, b long"))
+    return (comparisons(members, percent).select("family", "task", "node", "text")
+            .groupBy("family", "task").applyInArrow(compare, "a long, b long"))
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -196,23 +243,15 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     is the least doc_id that can be reached by links.  Null and empty texts
     have no shingles and no links.  Rows with equal texts are always linked.
     """
-    prints = stored(set_prints(docs, width, percent), "prints")
-    sets = prints.where("n_shingles > 0")
-    parts = sets.select("node", F.explode("parts").alias("part"))
-    leaders = parts.groupBy("part").agg(F.min("node").alias("a"), F.max("node").alias("b"),
-                                        F.count(F.lit(1)).alias("n"))
-    shared = stored(leaders.where("a <> b"), "shared_parts")
-    pairs = shared.where("n = 2").select("a", "b")
-    more = parts.join(shared.where("n > 2").select("part", "a"), "part").select(
-        "a", F.col("node").alias("b")).where("a <> b")
-    local = sets.select(F.col("node").alias("a"), F.explode("links").alias("b")).where("a <> b")
-    families = components(pairs.unionByName(more).unionByName(local).distinct())
-
-    speakers = (sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-                .join(families, "node").select("doc_id", "node", F.col("component").alias("family")))
+    sets = stored(set_hashes(docs, width), "sets")
+    families = components(shared_parts(docs, width, percent))
+    speakers = (sets.where("n_shingles > 0").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+                .join(families, "node")
+                .select("doc_id", "node", "n_shingles", F.col("component").alias("family")))
     members = speakers.join(docs.select("doc_id", "text"), "doc_id").dropDuplicates(["node"])
     found = components(similar_sets(members, width, percent))
-    grouped = prints.join(found, "node", "left").withColumn(
+    grouped = sets.join(found, "node", "left").withColumn(
         "_group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
     least = grouped.where("_group is not null").groupBy("_group").agg(
         F.min("doc_id").alias("_least"))
