@@ -133,6 +133,23 @@ def shingle_sets(texts, width: int) -> list[np.ndarray]:
             for x in shingles(*word_hashes(data, bounds, fold=True), width)]
 
 
+def spanning(pairs: list[tuple[int, int]], n: int) -> list[tuple[int, int]]:
+    """Of the pairs, only those that join two groups of the ``n`` sets not yet joined."""
+    above, kept = list(range(n)), []
+
+    def top(x: int) -> int:
+        while above[x] != x:
+            above[x] = x = above[above[x]]
+        return x
+
+    for a, b in pairs:
+        one, other = top(a), top(b)
+        if one != other:
+            above[one] = other
+            kept.append((a, b))
+    return kept
+
+
 def _set_hash(shingle_set: np.ndarray) -> int:
     return int(mix(shingle_set).sum(dtype=np.uint64)) if len(shingle_set) else 0
 
@@ -224,10 +241,14 @@ def comparisons(members: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_sets(members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) between similar sets of one family; ``members`` also has their text."""
+    """Links (a, b) that connect the similar sets of each family.
+
+    ``members`` also has text.  Every similar pair is looked at, but a task only
+    returns the links that join sets not joined before.
+    """
     def compare(table: pa.Table) -> pa.Table:
         nodes, sets = table["node"].to_numpy(), shingle_sets(table["text"], width)
-        pairs = np.array(matching(sets, percent), np.int64).reshape(-1, 2)
+        pairs = np.array(spanning(matching(sets, percent), len(sets)), np.int64).reshape(-1, 2)
         return pa.table({"a": nodes[pairs[:, 0]], "b": nodes[pairs[:, 1]]})
 
     return (comparisons(members, percent).select("family", "task", "node", "text")

@@ -31,6 +31,7 @@ GRAM = 50
 STARTS = LENGTH - GRAM + 1
 PLACE_BITS = 24
 BUCKET_BYTES = 1 << 22
+MERGE_BYTES = 1 << 19
 SHARD = 1 << 16
 COMMON = 8192
 
@@ -149,44 +150,45 @@ def find_fragments(docs: DataFrame, buckets: int) -> DataFrame:
         compare, "doc long, start long, size long, anchor long, common boolean")
 
 
-def transform(texts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Burrows-Wheeler transform of cyclic texts: suffix order and preceding byte pairs.
 
-    ``texts`` holds the texts one after the other.  Suffixes are ordered by
-    their first LENGTH bytes.
+    Suffixes are numbered through all texts and ordered by their first LENGTH
+    bytes.
     """
-    begins = np.repeat(np.cumsum(lengths) - lengths, lengths)
-    sizes, inner = np.repeat(lengths, lengths), np.arange(len(texts)) - begins
-    windows = np.empty((len(texts), LENGTH), np.uint8)
-    place = inner.copy()
-    for i in range(LENGTH):
-        windows[:, i] = texts[begins + place]
-        place += 1
-        place[place == sizes] = 0
+    data = np.frombuffer(b"".join(t[-2:] + t + t[:LENGTH - 1] for t in texts), np.uint8)
+    lengths = np.array([len(t) for t in texts])
+    places = np.arange(lengths.sum()) + np.repeat(
+        np.arange(len(texts)) * (LENGTH + 1), lengths)
+    windows = np.lib.stride_tricks.sliding_window_view(data[2:], LENGTH)[places]
     order = np.argsort(windows.view(f"S{LENGTH}").ravel(), kind="stable")
-    before = [texts[begins + (inner - back) % sizes].astype(np.uint16) for back in (2, 1)]
-    return order, (before[0] << np.uint16(8) | before[1])[order]
+    return order, (data[places].astype(np.uint16) << np.uint16(8) | data[places + 1])[order]
 
 
 def merge(transforms: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Merged order of all suffixes, and the interval of equal LENGTH-byte prefixes of each.
 
     The order is given as the places of the suffixes in the transforms put one
-    after the other.  A pass reads every transform in sequence, in the order of
-    the interleave so far, and so adds two bytes to the ordered prefixes.
+    after the other.  A pass takes the suffixes as they are interleaved so far,
+    puts the pair of bytes that its transform holds before each, and moves on to
+    the suffixes that start with these pairs.
     """
-    pairs = np.concatenate(transforms)
-    shard = np.repeat(np.arange(len(transforms), dtype=np.uint16), list(map(len, transforms)))
-    interval = np.zeros(len(pairs), np.int32)
-    leading = np.empty_like(pairs)
+    pairs, back, start = np.concatenate(transforms), [], 0
+    for part in transforms:
+        moved = np.empty(len(part), np.int32)
+        moved[np.argsort(part, kind="stable")] = np.arange(start, start + len(part))
+        back.append(moved)
+        start += len(part)
+    back = np.concatenate(back)
+    places, interval = np.arange(start, dtype=np.int32), np.zeros(start, np.int32)
+    differs = np.zeros(start, bool)
     for _ in range(LENGTH // 2):
-        leading[np.argsort(shard, kind="stable")] = pairs
+        leading = pairs[places]
         order = np.argsort(leading, kind="stable")
-        shard, interval, now = shard[order], interval[order], leading[order]
-        differs = (now[1:] != now[:-1]) | (interval[1:] != interval[:-1])
-        interval = np.concatenate([[0], np.cumsum(differs, dtype=np.int32)])
-    places = np.empty(len(pairs), np.int64)
-    places[np.argsort(shard, kind="stable")] = np.arange(len(pairs))
+        leading, interval = leading[order], interval[order]
+        np.not_equal(leading[1:], leading[:-1], out=differs[1:])
+        differs[1:] |= interval[1:] != interval[:-1]
+        places, interval = back[places[order]], np.cumsum(differs, dtype=np.int32)
     return places, interval
 
 
@@ -196,13 +198,12 @@ def repeated_starts(texts: list[bytes], sizes: np.ndarray) -> np.ndarray:
     Text ``i`` has ``sizes[i]`` strings of LENGTH bytes; texts are in order.
     """
     lengths = np.array([len(t) for t in texts])
-    data = np.frombuffer(b"".join(texts), np.uint8)
     ends = np.cumsum(lengths)
     orders, transforms, a = [], [], 0
     while a < len(texts):
         start = ends[a] - lengths[a]
         b = max(a + 1, int(np.searchsorted(ends, start + SHARD, "right")))
-        order, pairs = transform(data[start:ends[b - 1]], lengths[a:b])
+        order, pairs = transform(texts[a:b])
         orders.append(order + start)
         transforms.append(pairs)
         a = b
@@ -222,7 +223,7 @@ def repeated_starts(texts: list[bytes], sizes: np.ndarray) -> np.ndarray:
 def partial_repeats(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     """Runs of strings (doc, start, size) of ``suspects`` that start earlier in another one."""
     size = suspects.agg(F.sum(F.col("size") + LENGTH)).first()[0] or 0
-    buckets = max(1, size // BUCKET_BYTES * 2, docs.sparkSession.sparkContext.defaultParallelism)
+    buckets = max(1, size // MERGE_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
     wanted = suspects.groupBy("doc").agg(
         F.collect_list(F.struct("start", "size", "anchor", "common")).alias("places"))
 
