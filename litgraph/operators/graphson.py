@@ -3,10 +3,10 @@
 A GraphSON export holds one JSON document per vertex:
 ``{"id", "outE", "inE", "label", "properties"}``.  Articles hold their
 in-edges (``inE.wrote``, ``inE.present_in``); authors and keywords hold
-their out-edges.  Lines are parsed once into Spark's VARIANT type, which
-keeps the JSON type of every value, so a number and a digit string can be
-told apart when checking the declared schema; typed columns are then taken
-from the variant with ``try_variant_get``.
+their out-edges.  Lines are parsed once with a typed schema, so the edge lists of a
+hub vertex may be of any length.  Only ids, labels and property values are
+VARIANT, which keeps their JSON type: a number and a digit string can be told
+apart when checking the declared schema.
 """
 
 from __future__ import annotations
@@ -20,7 +20,9 @@ from .graph import Graph
 
 EDGE_T = "struct<id:string,inV:string,outV:string,properties:map<string,variant>>"
 EDGES_T = f"map<string,array<{EDGE_T}>>"
-PROPS_T = "map<string,array<struct<id:variant,value:variant>>>"
+PROPS_T = "array<struct<id:variant,value:variant>>"
+DOCUMENT_T = (f"struct<id:variant,label:variant,outE:{EDGES_T},inE:{EDGES_T},"
+              "properties:map<string,variant>>")
 
 VERTEX_LABELS = ("article", "author", "keyword")
 EDGE_LABELS = ("wrote", "present_in")
@@ -41,26 +43,31 @@ def variant_int(c: Column) -> Column:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Parse each line once; add ``v`` (variant), ``id``, ``label``, ``reason``.
+    """Parse each line once; add ``doc`` (typed document), ``id``, ``label``, ``reason``.
 
     reason is null for a usable document, else 'empty', 'invalid_json' (not
     one complete JSON object) or 'missing_field' (id or label absent or not
-    a string).
+    a string).  A line is parsed as the content of an array, which must have
+    exactly one element, so joined objects are not accepted.
     """
     t = utrim("line")
-    parsed = spread(lines).withColumn("v", F.expr("try_parse_json(line)"))
-    whole = t.startswith("{") & t.endswith("}") & F.col("v").isNotNull()
-    id_ok = F.expr("schema_of_variant(variant_get(v, '$.id')) = 'STRING'")
-    label_ok = F.expr("schema_of_variant(variant_get(v, '$.label')) = 'STRING'")
-    reason = (F.when(F.col("line").isNull() | (F.coalesce(t, F.lit("")) == ""), F.lit("empty"))
+    items = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), f"array<{DOCUMENT_T}>")
+    # Produced by a generator so that filters on the result do not parse again.
+    parsed = spread(lines).select("line_id", "file", "line",
+                                  F.explode(F.array(items)).alias("_items"))
+    doc = F.get("_items", 0)
+    whole = F.coalesce(t.startswith("{") & (F.size("_items") == 1) & doc.isNotNull(), F.lit(False))
+
+    def text(name: str) -> Column:
+        value = doc[name]
+        return F.when(F.schema_of_variant(value) == "STRING",
+                      F.try_variant_get(value, "$", "string"))
+
+    reason = (F.when(F.coalesce(t, F.lit("")) == "", F.lit("empty"))
               .when(~whole, F.lit("invalid_json"))
-              .when(~(F.coalesce(id_ok, F.lit(False)) & F.coalesce(label_ok, F.lit(False))),
-                    F.lit("missing_field")))
-    return parsed.select(
-        "line_id", "file", "line", "v",
-        F.expr("try_variant_get(v, '$.id', 'string')").alias("id"),
-        F.expr("try_variant_get(v, '$.label', 'string')").alias("label"),
-        reason.alias("reason"))
+              .when(text("id").isNull() | text("label").isNull(), F.lit("missing_field")))
+    return parsed.select("line_id", "file", "line", doc.alias("doc"), text("id").alias("id"),
+                         text("label").alias("label"), reason.alias("reason"))
 
 
 def corrupt_lines(classified: DataFrame) -> DataFrame:
@@ -75,15 +82,14 @@ def standing_documents(classified: DataFrame) -> DataFrame:
     """
     valid = classified.where(F.col("reason").isNull())
     best = (valid.groupBy("id")
-            .agg(F.min_by(F.struct("line_id", "file", "line", "label", "v"), "line_id")
+            .agg(F.min_by(F.struct("line_id", "file", "line", "label", "doc"), "line_id")
                  .alias("_d"))
             .select("id", "_d.*"))
     return best.select(
-        "id", "label", "line_id", "file", "line", "v",
-        F.expr(f"try_variant_get(v, '$.outE', '{EDGES_T}')").alias("outE"),
-        F.expr(f"try_variant_get(v, '$.inE', '{EDGES_T}')").alias("inE"),
-        F.expr(f"try_variant_get(v, '$.properties', '{PROPS_T}')").alias("properties"),
-        F.expr("try_variant_get(v, '$.properties', 'map<string,variant>')").alias("_prop_names"))
+        "id", "label", "line_id", "file", "line", "doc.outE", "doc.inE",
+        F.transform_values("doc.properties", lambda _, p: F.try_variant_get(p, "$", PROPS_T))
+        .alias("properties"),
+        F.col("doc.properties").alias("_prop_names"))
 
 
 def _entries(c: str) -> Column:
@@ -252,7 +258,7 @@ def prune_edges(docs) -> tuple[DataFrame, DataFrame]:
         F.size("_gone").cast("int").alias("removed"))
     text = d.select("id", "label", F.to_json(F.struct(
         "id", "outE", "inE", "label",
-        F.expr("try_variant_get(v, '$.properties', 'map<string,variant>')").alias("properties")))
+        F.col("_prop_names").alias("properties")))
         .alias("document"))
     return summary, text
 
@@ -313,8 +319,12 @@ def mirror_mismatches(docs, edges) -> DataFrame:
     k = ["edge_label", "src", "dst", "weight"]
     outs = e.where(F.col("side") == "out").select(*k).distinct()
     ins = e.where(F.col("side") == "in").select(*k).distinct()
-    a = outs.join(ins, k, "left_anti").withColumn("missing_side", F.lit("in"))
-    b = ins.join(outs, k, "left_anti").withColumn("missing_side", F.lit("out"))
+    outs, ins = outs.alias("outs"), ins.alias("ins")
+    same = F.lit(True)
+    for c in k:
+        same &= F.col(f"outs.{c}").eqNullSafe(F.col(f"ins.{c}"))
+    a = outs.join(ins, same, "left_anti").withColumn("missing_side", F.lit("in"))
+    b = ins.join(outs, same, "left_anti").withColumn("missing_side", F.lit("out"))
     return a.unionByName(b)
 
 

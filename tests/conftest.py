@@ -19,6 +19,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="litgraph-test-")
     session = (SparkSession.builder.master("local[*]")
                .appName("litgraph-tests")
+               .config("spark.driver.memory", "8g")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from conftest import data_dir
+from litgraph.operators import graphson as g
 from litgraph.plans import graphson as jobs
 
 _WS = re.compile("^[\t\n\x0b\x0c\r \x85\xa0  -     　]*$")
@@ -178,3 +179,25 @@ def test_duplicates_and_mirrors(spark, export):
     want = {e + ("in",) for e in outs - ins} | {e + ("out",) for e in ins - outs}
     got = {tuple(r) for r in jobs.edge_mirror_mismatches(spark, d).collect()}
     assert got == want
+
+
+def test_joined_objects_and_trailing_text_are_not_documents(spark):
+    """Lines made up for the test: one good document and three broken ones."""
+    good = '{"id":"author-1","label":"author","outE":{},"properties":{}}'
+    lines = spark.createDataFrame(
+        [(1, "f", good), (2, "f", good + good), (3, "f", good + " junk}"), (4, "f", f"{good},{good}")],
+        "line_id long, file string, line string")
+    found = {r.line_id: r.reason for r in g.classify_lines(lines).collect()}
+    assert found == {1: None, 2: "invalid_json", 3: "invalid_json", 4: "invalid_json"}
+
+
+def test_hub_document_beyond_the_variant_limit_is_read(spark):
+    """A made-up keyword with 1.2 million edges, more than one VARIANT can hold."""
+    edge = ('concat(\'{"id":"\', uuid(), \'","inV":"article-\', md5(string(id)),'
+            ' \'","properties":{"count":"1","note":"\', repeat("x", 60), \'"}}\')')
+    lines = spark.range(1_200_000).selectExpr(f"{edge} as e").selectExpr(
+        "1L as line_id", "'f' as file",
+        """concat('{"id":"keyword-1","label":"keyword","outE":{"present_in":[',"""
+        """ array_join(collect_list(e), ','), ']},"properties":{}}') as line""")
+    docs = g.standing_documents(g.classify_lines(lines))
+    assert [r.n_out_edges for r in g.document_summary(docs).collect()] == [1_200_000]
