@@ -31,7 +31,7 @@ GRAM = 50
 STARTS = LENGTH - GRAM + 1
 PLACE_BITS = 24
 BUCKET_BYTES = 1 << 22
-MERGE_BYTES = 1 << 19
+MERGE_BYTES = 1 << 18
 SHARD = 1 << 16
 COMMON = 8192
 
