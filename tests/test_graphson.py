@@ -192,12 +192,12 @@ def test_joined_objects_and_trailing_text_are_not_documents(spark):
 
 
 def test_hub_document_beyond_the_variant_limit_is_read(spark):
-    """A made-up keyword with 1.2 million edges, more than one VARIANT can hold."""
+    """A made-up keyword with 250,000 edges, more than one VARIANT can hold."""
     edge = ('concat(\'{"id":"\', uuid(), \'","inV":"article-\', md5(string(id)),'
-            ' \'","properties":{"count":"1","note":"\', repeat("x", 60), \'"}}\')')
-    lines = spark.range(1_200_000).selectExpr(f"{edge} as e").selectExpr(
+            ' \'","properties":{"count":"1","note":"\', repeat("x", 700), \'"}}\')')
+    lines = spark.range(250_000).selectExpr(f"{edge} as e").selectExpr(
         "1L as line_id", "'f' as file",
         """concat('{"id":"keyword-1","label":"keyword","outE":{"present_in":[',"""
         """ array_join(collect_list(e), ','), ']},"properties":{}}') as line""")
     docs = g.standing_documents(g.classify_lines(lines))
-    assert [r.n_out_edges for r in g.document_summary(docs).collect()] == [1_200_000]
+    assert [r.n_out_edges for r in g.document_summary(docs).collect()] == [250_000]
