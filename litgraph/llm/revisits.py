@@ -46,9 +46,14 @@ def parse_headers(block: Column) -> Column:
     fields = F.transform(lines, lambda line: F.struct(
         F.lower(F.substring_index(line, ":", 1)).alias("name"),
         F.trim(F.regexp_replace(line, r"^[^:]*:", "")).alias("value")))
-    names = F.array_distinct(F.transform(fields, lambda f: f["name"]))
-    return F.map_from_arrays(names, F.transform(names, lambda name: F.array_join(F.transform(
-        F.filter(fields, lambda f: f["name"] == name), lambda f: f["value"]), ", ")))
+
+    def joined(fields: Column) -> Column:
+        names = F.array_distinct(F.transform(fields, lambda f: f["name"]))
+        return F.map_from_arrays(names, F.transform(names, lambda name: F.array_join(F.transform(
+            F.filter(fields, lambda f: f["name"] == name), lambda f: f["value"]), ", ")))
+
+    # The one-element array makes the lines parsed once, not once for every name.
+    return F.transform(F.array(fields), joined)[0]
 
 
 def resolve(records: DataFrame) -> DataFrame:
