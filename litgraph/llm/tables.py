@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +27,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def fold(key: Column, folds: int) -> Column:
     """The fold of a row: CRC-32 of its key as text, modulo ``folds``."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds
-
-
-def fold_of(key, folds: int) -> int:
-    """``fold`` for a single value."""
-    return zlib.crc32(("" if key is None else str(key)).encode()) % folds
