@@ -8,6 +8,10 @@ their new edges, and rewrites only the buckets that hold a changed article,
 author or keyword, with dynamic partition overwrite.  Untouched rows and
 their vertex ids stay as they were; applying the same batch twice changes
 nothing.
+
+The ``articles`` table decides what has changed, so it is written last, and
+vertices are written before the edges they are derived from.  A merge that
+was stopped between two tables is completed by applying its batch again.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from ..operators import keywords as kw
 from ..operators import records as rec
 from ..functions import ids
 from ..schema import ARTICLE_KEY, AUTHOR_KEY, KEYWORD_KEY
-from ..session import fresh_dir
+from ..session import fresh_dir, stager
 
 BUCKETS = 64
 TABLE_KEYS = {"articles": ARTICLE_KEY, "authors": AUTHOR_KEY, "keywords": KEYWORD_KEY,
@@ -42,7 +46,6 @@ class GraphStore:
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark, self.root = spark, root
-        self._schemas: dict[str, str] = {}
         stored = self._stored_buckets()
         if stored is not None:
             buckets = stored
@@ -57,25 +60,26 @@ class GraphStore:
             if err.getCondition() != "PATH_NOT_FOUND":
                 raise
             return None
-        self._schemas: dict[str, str] = {}
 
     def _path(self, name):
         return f"{self.root}/{name}"
 
-    def _write(self, name: str, df: DataFrame, mode: str) -> None:
-        (df.withColumn("_bucket", bucket(TABLE_KEYS[name], self.buckets)).write
-         .mode(mode).option("partitionOverwriteMode", "dynamic")
+    def _with_bucket(self, name: str, df: DataFrame) -> DataFrame:
+        return df.withColumn("_bucket", bucket(TABLE_KEYS[name], self.buckets))
+
+    def _write(self, name: str, df: DataFrame) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_bucket").parquet(self._path(name)))
 
     def create(self, graph: g.Graph) -> None:
         (self.spark.createDataFrame([(self.buckets,)], "buckets int")
          .write.mode("overwrite").parquet(f"{self.root}/_layout"))
         for name, df in graph.tables().items():
-            self._schemas[name] = df.schema.simpleString()
-            self._write(name, df, "overwrite")
+            self._write(name, self._with_bucket(name, df))
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self._path(name)).drop("_bucket")
+        return (self.spark.read.parquet(self._path(name))
+                .where(F.col("id").isNotNull()).drop("_bucket"))
 
     def graph(self) -> g.Graph:
         return g.Graph(**{name: self.table(name) for name in g.TABLES})
@@ -84,19 +88,20 @@ class GraphStore:
         """Rewrite the buckets of ``changed_keys``: their other rows plus ``new_rows``.
 
         The new content of those buckets is staged first, because a table
-        cannot be overwritten by a query that reads it.
+        cannot be overwritten by a query that reads it.  Each rewritten bucket
+        also gets one row without an id, which readers skip: dynamic overwrite
+        leaves a bucket alone when no row is written to it, so a bucket that
+        lost its last row would otherwise keep its old content.
         """
         keys = TABLE_KEYS[name]
         touched = changed_keys.select(bucket(keys, self.buckets).alias("_bucket")).distinct()
-        old = (self.spark.read.parquet(self._path(name))
+        old = (self.spark.read.parquet(self._path(name)).where(F.col("id").isNotNull())
                .join(F.broadcast(touched), "_bucket", "left_semi")
                .join(changed_keys.select(*keys).distinct(), keys, "left_anti")
                .drop("_bucket"))
-        content = old.unionByName(new_rows.select(*old.columns))
-        stage = fresh_dir(self.spark, f"stage-{name}")
-        content.write.mode("overwrite").parquet(stage)
-        staged = self.spark.read.schema(content.schema).parquet(stage)
-        self._write(name, staged, "overwrite")
+        content = (self._with_bucket(name, old.unionByName(new_rows.select(*old.columns)))
+                   .unionByName(touched, allowMissingColumns=True))
+        self._write(name, stager(self.spark, fresh_dir(self.spark, "merge"))(content, name))
 
 
 def create_store(spark: SparkSession, root: str, records: DataFrame,
@@ -109,49 +114,41 @@ def create_store(spark: SparkSession, root: str, records: DataFrame,
 def merge_records(store: GraphStore, records: DataFrame, lexicon: DataFrame) -> int:
     """Merge new parsed records into the store; returns the changed article count."""
     spark = store.spark
-    stage_root = fresh_dir(spark, "merge")
+    stage = stager(spark, fresh_dir(spark, "merge"))
     std = rec.standing_records(records)
     stored = store.table("articles").select(*ARTICLE_KEY,
                                             F.col("source_key").alias("_old_key"))
-    changed = (std.join(stored, ARTICLE_KEY, "left")
-               .where(F.col("_old_key").isNull() | (F.col("source_key") > F.col("_old_key")))
-               .drop("_old_key"))
-    changed.write.mode("overwrite").parquet(f"{stage_root}/changed")
-    changed = spark.read.schema(changed.schema).parquet(f"{stage_root}/changed")
+    changed = stage(std.join(stored, ARTICLE_KEY, "left")
+                    .where(F.col("_old_key").isNull()
+                           | (F.col("source_key") > F.col("_old_key")))
+                    .drop("_old_key"), "changed")
     n_changed = changed.count()
     if n_changed == 0:
         return 0
     keys = changed.select(*ARTICLE_KEY)
-
-    old_wrote = store.table("wrote").join(keys, ARTICLE_KEY, "left_semi")
-    old_present = store.table("present_in").join(keys, ARTICLE_KEY, "left_semi")
-    gone_authors = old_wrote.select(*AUTHOR_KEY)
-    gone_keywords = old_present.select(*KEYWORD_KEY)
-    gone_authors.write.mode("overwrite").parquet(f"{stage_root}/gone_authors")
-    gone_keywords.write.mode("overwrite").parquet(f"{stage_root}/gone_keywords")
-
-    rows = rec.authorship_rows(changed)
-    wrote_new = g.wrote_table(rows)
-    present_new = g.present_in_table(kw.keyword_counts_of(changed, lexicon))
-    articles_new = rec.article_vertices(changed).select(
-        ids.article_id().alias("id"), *rec.TEXT_FIELDS, "source_key")
-
-    store.replace("articles", keys, articles_new)
+    wrote_new = stage(g.wrote_table(rec.authorship_rows(changed)), "wrote")
+    present_new = stage(g.present_in_table(kw.keyword_counts_of(changed, lexicon)),
+                        "present_in")
+
+    def merged_edges(name, new, vertex_key):
+        """Keys of the vertices the merge affects, and all their edges after it."""
+        old = store.table(name)
+        gone = old.join(keys, ARTICLE_KEY, "left_semi").select(*vertex_key)
+        affected = stage(gone.unionByName(new.select(*vertex_key)).distinct(),
+                         f"{name}_ends")
+        edges = (old.join(keys, ARTICLE_KEY, "left_anti").unionByName(new.select(*old.columns))
+                 .join(affected, vertex_key, "left_semi"))
+        return affected, edges
+
+    authors, edges = merged_edges("wrote", wrote_new, AUTHOR_KEY)
+    store.replace("authors", authors, rec.author_vertices(edges).select(
+        ids.author_id().alias("id"), "first_name", "sur_name", "affiliations",
+        "n_authorships"))
+    keywords, edges = merged_edges("present_in", present_new, KEYWORD_KEY)
+    store.replace("keywords", keywords, kw.keyword_vertices(edges).select(
+        ids.keyword_id().alias("id"), "keyword", "tag", "min_count", "n_articles"))
     store.replace("wrote", keys, wrote_new)
     store.replace("present_in", keys, present_new)
-
-    affected_authors = (spark.read.parquet(f"{stage_root}/gone_authors")
-                        .unionByName(wrote_new.select(*AUTHOR_KEY)).distinct())
-    wrote_all = store.table("wrote").join(affected_authors, AUTHOR_KEY, "left_semi")
-    authors_new = rec.author_vertices(wrote_all).select(
-        ids.author_id().alias("id"), "first_name", "sur_name", "affiliations",
-        "n_authorships")
-    store.replace("authors", affected_authors, authors_new)
-
-    affected_keywords = (spark.read.parquet(f"{stage_root}/gone_keywords")
-                         .unionByName(present_new.select(*KEYWORD_KEY)).distinct())
-    present_all = store.table("present_in").join(affected_keywords, KEYWORD_KEY, "left_semi")
-    keywords_new = kw.keyword_vertices(present_all).select(
-        ids.keyword_id().alias("id"), "keyword", "tag", "min_count", "n_articles")
-    store.replace("keywords", affected_keywords, keywords_new)
+    store.replace("articles", keys, rec.article_vertices(changed).select(
+        ids.article_id().alias("id"), *rec.TEXT_FIELDS, "source_key"))
     return n_changed
