@@ -1,11 +1,11 @@
 """Exact lookups and term searches of probe tables against graph vertices.
 
-Both are equi-joins on an exploded index, never cross joins.  Each vertex
-contributes one index row per searchable field value (lookup) or per
-distinct term of a field (search); each probe joins on its first given
-field, and the remaining fields are checked on the matched pairs.  The
-probe table is broadcast when a size check allows it, so the vertex index
-is streamed once without a shuffle.
+Both are equi-joins on a narrow index, never cross joins.  The index holds
+one row per searchable value (lookup) or per distinct term (search) of a
+vertex: field, value and vertex id, nothing else, so a vertex with a very long
+affiliation list costs one short row per entry.  A lookup joins on the probe's
+first given field, a search on the probe's rarest term; only the vertices found
+that way are read in full to check the remaining fields.
 """
 
 from __future__ import annotations
@@ -27,23 +27,23 @@ SEARCH_FIELDS = {**FIELDS, "article": ["pmc", "pmid", "doi", "title_terms"]}
 
 
 def _vertices(graph: Graph) -> DataFrame:
-    """label, key_1..3 and the searchable fields of every vertex."""
+    """id, label, key_1..3 and the searchable fields of every vertex."""
     null_s = F.lit(None).cast("string")
     null_a = F.lit(None).cast("array<string>")
     a = graph.articles.select(
-        F.lit("article").alias("label"), F.col("pmc").alias("key_1"),
+        "id", F.lit("article").alias("label"), F.col("pmc").alias("key_1"),
         F.col("pmid").alias("key_2"), F.col("doi").alias("key_3"),
         "pmc", "pmid", "doi", F.col("full_title").alias("title_terms"),
         null_s.alias("sur_name"), null_s.alias("first_name"), null_a.alias("affiliations"),
         null_s.alias("keyword"), null_s.alias("tag"))
     u = graph.authors.select(
-        F.lit("author").alias("label"), F.col("first_name").alias("key_1"),
+        "id", F.lit("author").alias("label"), F.col("first_name").alias("key_1"),
         F.col("sur_name").alias("key_2"), F.lit("").alias("key_3"),
         null_s.alias("pmc"), null_s.alias("pmid"), null_s.alias("doi"),
         null_s.alias("title_terms"), "sur_name", "first_name", "affiliations",
         null_s.alias("keyword"), null_s.alias("tag"))
     k = graph.keywords.select(
-        F.lit("keyword").alias("label"), F.col("keyword").alias("key_1"),
+        "id", F.lit("keyword").alias("label"), F.col("keyword").alias("key_1"),
         F.col("tag").alias("key_2"), F.lit("").alias("key_3"),
         null_s.alias("pmc"), null_s.alias("pmid"), null_s.alias("doi"),
         null_s.alias("title_terms"), null_s.alias("sur_name"), null_s.alias("first_name"),
@@ -58,107 +58,93 @@ def _probes(probes: DataFrame) -> DataFrame:
                          *[utrim(c).alias(f"p_{c}") for c in cols])
 
 
-def _first_given(label: str, fields: list[str], present) -> Column:
-    """Name of the first probe field of a label for which ``present`` holds."""
-    name = F.lit(None).cast("string")
-    for f in reversed(fields):
-        name = F.when(present(f), F.lit(f)).otherwise(name)
-    return name
+def _by_label(fields: dict[str, list[str]], value) -> Column:
+    """``value(names)`` of the field names that belong to the probe's label."""
+    out = F.lit(None)
+    for label, names in fields.items():
+        out = F.when(F.col("plabel") == label, value(names)).otherwise(out)
+    return out
+
+
+def _entries(name: str, values: Column) -> Column:
+    return F.transform(values, lambda v: F.struct(F.lit(name).alias("field"), v.alias("value")))
+
+
+def _index(vertices: DataFrame, entries: Column) -> DataFrame:
+    """id, label, field and value of each (field, value) entry of a vertex."""
+    return (vertices.select("id", "label", F.explode(F.array_distinct(entries)).alias("_e"))
+            .select("id", "label", "_e.field", "_e.value").where(F.col("value").isNotNull()))
+
+
+def _matches(vertices, index, probes, fields, ok) -> DataFrame:
+    """Join probes (with their chosen field and value) to vertices passing ``ok``."""
+    p = broadcast_if_small(probes.where(F.col("field").isNotNull()))
+    found = (index.withColumnRenamed("label", "plabel").join(p, ["plabel", "field", "value"])
+             .drop("field", "value"))
+    check = F.lit(False)
+    for label, names in fields.items():
+        cond = F.col("label") == label
+        for name in names:
+            cond &= ok(name)
+        check |= cond
+    return (vertices.join(found, "id").where(check)
+            .select("probe_id", "label", "key_1", "key_2", "key_3").distinct())
 
 
 def lookup(graph: Graph, probes: DataFrame) -> DataFrame:
     """probe_id, label, key_1..3 for each (probe, exactly matching vertex)."""
     v = _vertices(graph)
-    value_cols = {
-        "sur_name": F.col("sur_name"), "first_name": F.col("first_name"),
-        "keyword": F.col("keyword"), "tag": F.col("tag"),
-        "pmc": F.col("pmc"), "pmid": F.col("pmid"), "doi": F.col("doi"),
-    }
-    index = v.select("*", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("field"), c.alias("value")) for name, c in value_cols.items()
-    ], F.struct(F.lit("affiliation").alias("field"), F.lit(None).cast("string").alias("value"))))
-        .alias("_i"))
-    index = index.where(F.col("_i.value").isNotNull()).select("*", "_i.field", "_i.value")
-    affs = (v.where(F.col("label") == "author")
-            .select("*", F.explode(F.array_distinct("affiliations")).alias("value"))
-            .withColumn("field", F.lit("affiliation")))
-    index = index.drop("_i").unionByName(affs)
+    single = ["sur_name", "first_name", "keyword", "tag", "pmc", "pmid", "doi"]
+    no_text = F.array().cast("array<string>")
+    index = _index(v, F.concat(*[_entries(c, F.array(c)) for c in single],
+                               _entries("affiliation", F.coalesce("affiliations", no_text))))
 
-    p = _probes(probes)
-    present = lambda f: F.col(f"p_{f}").isNotNull()
-    first = F.lit(None).cast("string")
-    for label, fields in FIELDS.items():
-        first = F.when(F.col("plabel") == label, _first_given(label, fields, present)
-                       ).otherwise(first)
-    p = p.withColumn("field", first).where(F.col("field").isNotNull())
-    p = p.withColumn("value", F.coalesce(*[F.when(F.col("field") == f, F.col(f"p_{f}"))
-                                           for f in ["sur_name", "first_name", "affiliation",
-                                                     "keyword", "tag", "pmc", "pmid", "doi"]]))
-    p = broadcast_if_small(p)
-    j = index.join(p, (index["label"] == p["plabel"]) & (index["field"] == p["field"])
-                   & (index["value"] == p["value"]))
+    def first_given(names):
+        return F.coalesce(*[F.when(F.col(f"p_{f}").isNotNull(), F.struct(
+            F.lit(f).alias("field"), F.col(f"p_{f}").alias("value"))) for f in names])
+
+    p = (_probes(probes).withColumn("_first", _by_label(FIELDS, first_given))
+         .select("*", "_first.field", "_first.value").drop("_first"))
 
     def ok(f):
-        if f == "affiliation":
-            return F.col("p_affiliation").isNull() | F.array_contains("affiliations",
-                                                                      F.col("p_affiliation"))
-        return F.col(f"p_{f}").isNull() | (F.col(f) == F.col(f"p_{f}"))
-    check = F.lit(False)
-    for label, fields in FIELDS.items():
-        cond = F.col("label") == label
-        for f in fields:
-            cond = cond & ok(f)
-        check = check | cond
-    return (j.where(check).select("probe_id", "label", "key_1", "key_2", "key_3")
-            .distinct())
+        want = F.col(f"p_{f}")
+        same = F.array_contains("affiliations", want) if f == "affiliation" else F.col(f) == want
+        return want.isNull() | same
+    return _matches(v, index, p, FIELDS, ok)
 
 
 def search(graph: Graph, probes: DataFrame) -> DataFrame:
     """probe_id, label, key_1..3 for each (probe, vertex) whose terms match."""
     v = _vertices(graph)
-    fields = ["sur_name", "first_name", "keyword", "tag", "pmc", "pmid", "doi", "title_terms"]
-    vt = v.select("*", *[terms(F.col(f)).alias(f"t_{f}") for f in fields],
-                  F.transform(F.coalesce("affiliations", F.array().cast("array<string>")),
-                              lambda a: terms(a)).alias("t_affiliations"))
-    def tagged(arr, name):
-        return F.transform(F.array_distinct(arr),
-                           lambda t: F.struct(F.lit(name).alias("field"), t.alias("term")))
-    per_field = [tagged(F.col(f"t_{f}"), f) for f in fields]
-    aff_terms = tagged(F.flatten("t_affiliations"), "affiliation")
-    index = (vt.select("*", F.explode(F.array_distinct(F.concat(*per_field, aff_terms)))
-                       .alias("_i"))
-             .select("*", "_i.field", "_i.term").drop("_i"))
+    single = ["sur_name", "first_name", "keyword", "tag", "pmc", "pmid", "doi", "title_terms"]
+    no_text = F.array().cast("array<string>")
+    aff_terms = F.transform(F.coalesce("affiliations", no_text), lambda a: terms(a))
+    index = _index(v, F.concat(
+        *[_entries(c, F.coalesce(terms(F.col(c)), no_text)) for c in single],
+        _entries("affiliation", F.flatten(aff_terms))))
 
     p = _probes(probes)
-    pfields = ["sur_name", "first_name", "affiliation", "keyword", "tag", "pmc", "pmid", "doi",
-               "title_terms"]
-    p = p.select("*", *[F.when(F.col(f"p_{f}").isNotNull(), terms(F.col(f"p_{f}")))
-                        .alias(f"q_{f}") for f in pfields])
-    has_terms = lambda f: F.coalesce(F.size(F.col(f"q_{f}")) > 0, F.lit(False))
-    first = F.lit(None).cast("string")
-    for label, fl in SEARCH_FIELDS.items():
-        first = F.when(F.col("plabel") == label, _first_given(label, fl, has_terms)
-                       ).otherwise(first)
-    p = p.withColumn("field", first).where(F.col("field").isNotNull())
-    p = p.withColumn("term", F.coalesce(*[F.when(F.col("field") == f, F.col(f"q_{f}")[0])
-                                          for f in pfields]))
-    p = broadcast_if_small(p)
-    j = index.join(p, (index["label"] == p["plabel"]) & (index["field"] == p["field"])
-                   & (index["term"] == p["term"]))
-
-    def all_in(q, t):
-        return F.size(F.array_except(q, F.coalesce(t, F.array().cast("array<string>")))) == 0
+    p = p.select("*", *[F.when(F.col(f"p_{f}").isNotNull(), terms(F.col(f"p_{f}"))).alias(f"q_{f}")
+                        for f in single + ["affiliation"]]).distinct()
+    wanted = p.select("*", F.explode(_by_label(SEARCH_FIELDS, lambda names: F.concat(
+        *[_entries(f, F.coalesce(F.col(f"q_{f}"), no_text)) for f in names]))).alias("_e"))
+    term = [F.col("plabel").alias("label"), "_e.field", "_e.value"]
+    frequency = (index.join(broadcast_if_small(wanted.select(*term).distinct()),
+                            ["label", "field", "value"], "left_semi")
+                 .groupBy(F.col("label").alias("plabel"), F.struct("field", "value").alias("_e"))
+                 .agg(F.count(F.lit(1)).alias("_n")))
+    # A term that no vertex holds has no frequency; its probe matches nothing.
+    rarest = (wanted.join(frequency, ["plabel", "_e"], "left")
+              .groupBy(*p.columns)
+              .agg(F.min(F.struct(F.coalesce("_n", F.lit(0)).alias("n"), "_e")).alias("_r"))
+              .select(*p.columns, "_r._e.field", "_r._e.value"))
+
+    def all_in(want, have):
+        return F.size(F.array_except(want, F.coalesce(have, no_text))) == 0
 
     def ok(f):
-        q = F.col(f"q_{f}")
+        want = F.col(f"q_{f}")
         if f == "affiliation":
-            return q.isNull() | F.exists("t_affiliations", lambda t: all_in(q, t))
-        return q.isNull() | all_in(q, F.col(f"t_{f}"))
-    check = F.lit(False)
-    for label, fl in SEARCH_FIELDS.items():
-        cond = F.col("label") == label
-        for f in fl:
-            cond = cond & ok(f)
-        check = check | cond
-    return (j.where(check).select("probe_id", "label", "key_1", "key_2", "key_3")
-            .distinct())
+            return want.isNull() | F.exists("affiliations", lambda a: all_in(want, terms(a)))
+        return want.isNull() | all_in(want, terms(F.col(f)))
+    return _matches(v, index, rarest, SEARCH_FIELDS, ok)

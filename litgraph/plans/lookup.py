@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import lookup as lk
-from ..operators import records as rec
+from ..operators.graph import Graph
 from ..schema import ARTICLE_KEY
 from ..sources.tables import lookup_probes
 from .graph import graph
-from .records import standing
 
 
 def lookup_vertices(spark, data_dir):
@@ -22,15 +22,17 @@ def search_vertices(spark, data_dir):
     return lk.search(graph(spark, data_dir), lookup_probes(spark, data_dir))
 
 
-def author_publications(spark, data_dir):
-    """For each author probe, the matching authors' articles and positions."""
-    g = graph(spark, data_dir)
-    hits = (lk.lookup(g, lookup_probes(spark, data_dir)).where(F.col("label") == "author")
+def publications(graph: Graph, probes: DataFrame) -> DataFrame:
+    """Articles and author positions of the authors that the probes match."""
+    hits = (lk.lookup(graph, probes).where(F.col("label") == "author")
             .select("probe_id", F.col("key_1").alias("first_name"),
                     F.col("key_2").alias("sur_name")))
-    std = standing(spark, data_dir)
-    rows = rec.authorship_rows(std)
-    titles = std.select(*ARTICLE_KEY, "full_title")
-    return (hits.join(rows, ["first_name", "sur_name"]).join(titles, ARTICLE_KEY)
+    return (hits.join(graph.wrote, ["first_name", "sur_name"])
+            .join(graph.articles.select(*ARTICLE_KEY, "full_title"), ARTICLE_KEY)
             .select("probe_id", "first_name", "sur_name", *ARTICLE_KEY, "full_title",
                     "priority"))
+
+
+def author_publications(spark, data_dir):
+    """For each author probe, the matching authors' articles and positions."""
+    return publications(graph(spark, data_dir), lookup_probes(spark, data_dir))

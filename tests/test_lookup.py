@@ -5,6 +5,9 @@ import re
 import pytest
 
 from conftest import data_dir
+from litgraph import schema
+from litgraph.operators import graph as g
+from litgraph.operators import lookup as lk
 from litgraph.plans import graph as graph_jobs
 from litgraph.plans import lookup as jobs
 from litgraph.sources.tables import lookup_probes
@@ -93,3 +96,26 @@ def test_every_lookup_match_is_a_search_match(spark):
     exact = {tuple(r) for r in jobs.lookup_vertices(spark, d).collect()}
     loose = {tuple(r) for r in jobs.search_vertices(spark, d).collect()}
     assert exact <= loose
+
+
+def test_author_with_many_affiliations_and_publications(spark):
+    # Made-up author who names a different institute on each of 3,000 articles.
+    n = 3000
+    records = spark.createDataFrame(
+        [(f"k{i}", "", f"PMC{i}", "", f"title {i}", "2001", "",
+          [("Kim", ["Jo"], "a")], [("a", f"Institute {i} of Rare Things")]) for i in range(n)],
+        schema.ARTICLE_RECORDS)
+    lexicon = spark.createDataFrame([], schema.TAG_LEXICON)
+    probe = dict.fromkeys(schema.LOOKUP_PROBES.names)
+    probes = spark.createDataFrame(
+        [{**probe, "probe_id": 1, "label": "author", "affiliation": "Institute 7 of Rare Things"},
+         {**probe, "probe_id": 2, "label": "author", "sur_name": "Kim", "affiliation": "Rare 8"},
+         {**probe, "probe_id": 3, "label": "author", "affiliation": "7 8 institute"}],
+        schema.LOOKUP_PROBES)
+    graph = g.build_graph(records, lexicon)
+    key = ("author", "Jo", "Kim", "")
+    assert [tuple(r) for r in lk.lookup(graph, probes).collect()] == [(1, *key)]
+    assert sorted(tuple(r) for r in lk.search(graph, probes).collect()) == [(1, *key), (2, *key)]
+    articles = jobs.publications(graph, probes).collect()
+    assert {(r.probe_id, r.pmc, r.full_title, r.priority) for r in articles} == {
+        (1, f"PMC{i}", f"title {i}", 1) for i in range(n)}
