@@ -66,8 +66,11 @@ def build_graph(records: DataFrame, lexicon: DataFrame,
     back; the standing records and the keyword counts feed several tables,
     so staging them computes the parse and the tokenising once.
     """
-    stage = stage or (lambda df, name: df)
-    std = spread(stage(rec.standing_records(records, key_col), "standing"), ARTICLE_KEY)
+    std = rec.standing_records(records, key_col)
+    if stage is None:
+        stage = lambda df, name: df
+    else:
+        std = spread(stage(std, "standing"), ARTICLE_KEY)
     articles = rec.article_vertices(std).select(
         ids.article_id().alias("id"), *rec.TEXT_FIELDS, "source_key")
     rows = rec.authorship_rows(std)

@@ -233,7 +233,8 @@ def prune_edges(docs) -> tuple[DataFrame, DataFrame]:
     Returns (summary, documents): per vertex the remaining edge counts and
     the number removed, and the repaired documents as JSON text.  The check
     is a join of all entries with the vertex ids; the positions to drop are
-    then gathered per vertex and applied with ``filter``.
+    then gathered per vertex and taken out of the list of all positions, in
+    time linear in the length of the list.
     """
     entries = all_edge_entries(docs)
     known = docs.select(F.col("id").alias("_known"))
@@ -246,10 +247,14 @@ def prune_edges(docs) -> tuple[DataFrame, DataFrame]:
         "array<struct<side:string,edge_label:string,position:int>>")))
 
     def keep(side, c):
-        return F.transform_values(c, lambda k, lst: F.filter(
-            lst, lambda e, i: ~F.array_contains(
-                F.col("_gone"), F.struct(F.lit(side).alias("side"), k.alias("edge_label"),
-                                         i.cast("int").alias("position")))))
+        def kept(label, entries):
+            gone = F.transform(F.filter("_gone", lambda g: (g["side"] == side)
+                                        & (g["edge_label"] == label)), lambda g: g["position"])
+            every = F.when(F.size(entries) > 0, F.sequence(F.lit(0), F.size(entries) - 1)
+                           ).otherwise(F.array().cast("array<int>"))
+            return F.when(entries.isNotNull(), F.transform(F.array_except(every, gone),
+                                                           lambda i: F.get(entries, i)))
+        return F.transform_values(c, kept)
     d = d.withColumn("outE", keep("out", F.col("outE"))).withColumn("inE", keep("in", F.col("inE")))
     summary = d.select(
         "id", "label",

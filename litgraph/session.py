@@ -99,7 +99,8 @@ def spread(df, keys=()):
     large table arrives in many splits and is returned as is; a table stored
     as one or two files would otherwise be processed by one or two tasks.
     With ``keys`` the rows are hash-partitioned by them, which later
-    aggregations and windows on the same keys can reuse.
+    aggregations and windows on the same keys can reuse.  Use it on scans only:
+    counting the partitions of a shuffled result runs its shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
