@@ -23,10 +23,19 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def docs_and_edges(spark, data_dir):
-    d = documents(spark, data_dir)
+    return _docs_and_edges(graphson_lines(spark, data_dir))
+
+
+def _docs_and_edges(lines):
+    d = gs.standing_documents(gs.classify_lines(lines))
     return d, gs.document_edges(d)
 
 
+def diagnose(lines: DataFrame) -> DataFrame:
+    """Integrity report of any export lines, such as those of ``graphson_folder``."""
+    return gs.diagnose(*_docs_and_edges(lines))
+
+
 def parse_graphson_lines(spark, data_dir):
     """One typed row per vertex id with edge-list and property counts."""
     return gs.document_summary(documents(spark, data_dir))
@@ -76,7 +85,7 @@ def authors_without_articles(spark, data_dir):
 
 def diagnose_graphson(spark, data_dir):
     """Integrity report: broken and missing edge counts, keyword total."""
-    return gs.diagnose(*docs_and_edges(spark, data_dir))
+    return diagnose(graphson_lines(spark, data_dir))
 
 
 def prune_dangling_keywords(spark, data_dir):
@@ -104,23 +113,27 @@ def prune_dangling_edges(spark, data_dir):
 LABEL_ORDER = {"article": 0, "author": 1, "keyword": 2}
 
 
-def repair_graphson(spark, data_dir):
-    """Drop keywords pointing at missing articles and write the export back.
+def repair(lines: DataFrame, path: str) -> DataFrame:
+    """Write the lines without keywords that point at missing articles.
 
-    Kept lines are written unchanged, articles first, then authors, then the
-    remaining keywords.
+    Kept lines go to ``path``/graphson unchanged, articles first, then
+    authors, then the remaining keywords.  Returns the ids and labels kept.
     """
-    d, e = docs_and_edges(spark, data_dir)
+    d, e = _docs_and_edges(lines)
     order = (F.when(F.col("label") == "article", 0).when(F.col("label") == "author", 1)
              .otherwise(2))
-    path = fresh_dir(spark, "repaired")
-    kept = stager(spark, path)(gs.prune_keywords(d, e).select(
+    kept = stager(lines.sparkSession, path)(gs.prune_keywords(d, e).select(
         "id", "label", order.alias("_o"), "line_id", "line"), "kept")
     (kept.orderBy("_o", "line_id").select("line")
      .write.mode("overwrite").text(f"{path}/graphson"))
     return kept.select("id", "label")
 
 
+def repair_graphson(spark, data_dir):
+    """Drop keywords pointing at missing articles and write the export back."""
+    return repair(graphson_lines(spark, data_dir), fresh_dir(spark, "repaired"))
+
+
 def schema_violations(spark, data_dir):
     """Labels, edge labels, property names and values outside the schema."""
     return gs.schema_violations(*docs_and_edges(spark, data_dir))
@@ -136,19 +149,20 @@ def edge_mirror_mismatches(spark, data_dir):
     return gs.mirror_mismatches(*docs_and_edges(spark, data_dir))
 
 
-def load_graphson(spark, data_dir):
-    """Bulk-load the export into typed vertex and edge tables.
+def load(lines: DataFrame, path: str) -> DataFrame:
+    """Bulk-load export lines into typed vertex and edge tables below ``path``.
 
     Writes articles, authors and keywords (typed columns), wrote and
-    present_in (integer weights), the quarantined lines and the schema
-    violations; returns the vertex rows.
+    present_in (integer weights, from the out-edges), the quarantined lines,
+    the schema violations and the edges stored at one end only; returns the
+    vertex rows.
     """
+    spark = lines.sparkSession
     keep = Keeper()
-    c = keep(classified(spark, data_dir))
+    c = keep(gs.classify_lines(lines))
     d = keep(gs.standing_documents(c))
     e = gs.document_edges(d)
     v = gs.loaded_vertices(d)
-    path = fresh_dir(spark, "loaded")
     cols = {"article": ["id", "pmid", "pmc", "doi", "full_title", "publication_year"],
             "author": ["id", "first_name", "sur_name", "affiliations"],
             "keyword": ["id", "keyword", "tag"]}
@@ -163,5 +177,11 @@ def load_graphson(spark, data_dir):
          .write.mode("overwrite").parquet(f"{path}/{label}"))
     gs.corrupt_lines(c).write.mode("overwrite").parquet(f"{path}/quarantine")
     gs.schema_violations(d, e).write.mode("overwrite").parquet(f"{path}/violations")
+    gs.mirror_mismatches(d, e).write.mode("overwrite").parquet(f"{path}/one_sided_edges")
     keep.release()
     return stored
+
+
+def load_graphson(spark, data_dir):
+    """Bulk-load the export into typed vertex and edge tables."""
+    return load(graphson_lines(spark, data_dir), fresh_dir(spark, "loaded"))
