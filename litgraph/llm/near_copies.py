@@ -24,7 +24,7 @@ from .links import components
 from .tables import read_corpus, stored
 from .words import mix, shingles, utf8_slices, word_hashes
 
-TASK_SHINGLES = 3_000_000
+TASK_SHINGLES = 1_000_000
 SIZE_BLOCKS = 8
 COMMON = 64
 BATCH_BYTES = 1 << 23
@@ -90,14 +90,21 @@ def matching(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
     sizes = np.array([len(sets[i]) for i in order])
-    _, tokens = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
-    owners = np.repeat(np.arange(len(order)), sizes)
-    mine = np.split(tokens, np.cumsum(sizes)[:-1])
+    _, tokens, counts = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True,
+                                  return_counts=True)
+    # A shingle of one set only is in no overlap, so it needs no list.
+    shared = counts > 1
+    numbers = np.cumsum(shared, dtype=np.int32) - np.int32(1)
+    listed = shared[tokens]
+    cuts = np.concatenate([[0], np.cumsum(listed)])[np.cumsum(sizes)[:-1]]
+    tokens = numbers[tokens[listed]]
+    owners = np.repeat(np.arange(len(order), dtype=np.int32), sizes)[listed]
+    mine = np.split(tokens, cuts)
     width = -(-len(order) // SIZE_BLOCKS)
-    listed = np.argsort(tokens, kind="stable")
-    lists = owners[listed]
-    heads = np.concatenate([[0], np.cumsum(np.bincount(
-        tokens * SIZE_BLOCKS + owners // width, minlength=(tokens.max() + 1) * SIZE_BLOCKS))])
+    lists = owners[np.argsort(tokens, kind="stable")]
+    heads = np.zeros(int(shared.sum()) * SIZE_BLOCKS + 1, np.int32)
+    np.add.at(heads, tokens * SIZE_BLOCKS + owners // width + 1, 1)
+    np.cumsum(heads, out=heads)
 
     def visit(which: np.ndarray, low: int, high: int) -> np.ndarray:
         """How many of the given shingles each set has, reading size blocks low to high."""
