@@ -8,7 +8,8 @@ then chosen in a seeded order until their pattern's share is filled.
 
 Only sums per pattern reach the driver.  The choice itself compares each
 document's hash with one cut value per pattern, so it needs no sorting of whole
-sources and gives the same result in every run.
+sources and gives the same result in every run.  The words then still missing or
+too many are settled by one more document of about that size.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .tables import read_corpus
+from .tables import read_corpus, stored
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
@@ -122,7 +123,8 @@ def plan(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, repeats: int =
              .withColumn("_order", order)
              .withColumn("_bucket", F.shiftright("_order", 64 - BUCKET_BITS).cast("int")))
     sized = keyed.withColumn("size", word_count(F.col("text")))
-    histogram = [(tuple(r.member_of), r._bucket, r.words) for r in sized.groupBy(
+    narrow = stored(sized.select("doc_id", "member_of", "size", "_order", "_bucket"), "sizes")
+    histogram = [(tuple(r.member_of), r._bucket, r.words) for r in narrow.groupBy(
         "member_of", "_bucket").agg(F.sum("size").alias("words")).toLocalIterator()]
     patterns, sizes = {}, {}
     for pattern, _, words in histogram:
@@ -157,19 +159,32 @@ def plan(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, repeats: int =
     # Inside the one bucket that is taken in part, find the last document that still fits.
     before = F.sum("size").over(Window.partitionBy("_pattern").orderBy("_order", "doc_id")
                                 .rowsBetween(Window.unboundedPreceding, -1))
-    last = (with_quota(keyed).where(F.col("_bucket") == F.col("_cut"))
-            .withColumn("size", word_count(F.col("text")))
+    last = (with_quota(narrow).where(F.col("_bucket") == F.col("_cut"))
             .withColumn("_before", F.coalesce(before, F.lit(0)))
             .where(F.col("_before") + F.col("size") / 2 < F.col("_rest"))
-            .groupBy("_pattern").agg(F.max("_order").alias("_last")))
-    lasts = {tuple(r._pattern): r._last for r in last.collect()}
-    ends = spark.createDataFrame([(list(p), lasts.get(p)) for p in patterns],
-                                 "_member array<string>, _last long")
+            .groupBy("_pattern").agg(F.max("_order").alias("_last"), F.sum("size").alias("words")))
+    lasts = {tuple(r._pattern): (r._last, r.words) for r in last.collect()}
+    ends = spark.createDataFrame(
+        [(list(p), lasts.get(p, (None, 0))[0], rest - lasts.get(p, (None, 0))[1])
+         for p, rest in ((tuple(row[0]), row[5]) for row in rows)],
+        "_member array<string>, _last long, _gap long")
     chosen = (F.col("_bucket") < F.col("_cut")) | (
         (F.col("_bucket") == F.col("_cut")) & F.coalesce(F.col("_order") <= F.col("_last"),
                                                         F.lit(False)))
-    return (with_quota(sized).join(F.broadcast(ends), F.col("member_of") == F.col("_member"))
-            .withColumn("times", F.col("_times") + chosen.cast("long"))
+
+    # One document is taken once more, or once less, to close the gap that is left.
+    def with_end(df):
+        return with_quota(df).join(F.broadcast(ends), F.col("member_of") == F.col("_member"))
+
+    miss = F.abs(F.col("size") - F.abs("_gap"))
+    swap = (with_end(narrow).where((miss < F.abs("_gap")) & (chosen == (F.col("_gap") < 0)))
+            .groupBy("_pattern").agg(F.min_by("_order", F.struct(miss, "_order")).alias("_swap")))
+    swaps = {tuple(r._pattern): r._swap for r in swap.collect()}
+    ends = spark.createDataFrame(
+        [(*row, swaps.get(tuple(row[0]))) for row in ends.collect()],
+        "_member array<string>, _last long, _gap long, _swap long")
+    swapped = F.when(F.col("_order") == F.col("_swap"), F.signum("_gap").cast("long")).otherwise(0)
+    return (with_end(sized).withColumn("times", F.col("_times") + chosen.cast("long") + swapped)
             .select(*docs.columns, "size", "source_size", "target", "times"))
 
 
