@@ -9,6 +9,8 @@ checkpoint every round (the checkpoint folder is the session's
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +50,7 @@ def _author_node(sur: str = "sur_name", first: str = "first_name"):
     return F.concat(F.lit("u"), key_hash(sur, first))
 
 
-def coauthor_components(rows: DataFrame, max_rounds: int = 200) -> DataFrame:
+def coauthor_components(rows: DataFrame) -> DataFrame:
     """Each author with the least author of its co-authorship component.
 
     Two authors are linked when they share an article, so the components
@@ -72,7 +74,7 @@ def coauthor_components(rows: DataFrame, max_rounds: int = 200) -> DataFrame:
     arts = edges.select(F.col("a").alias("node")).distinct().select(
         "node", F.lit(None).cast("struct<sur_name:string,first_name:string>").alias("label"))
     labels = authors.unionByName(arts).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nb = (both.join(labels.withColumnRenamed("node", "src"), "src")
               .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("_nb")))
         step = (labels.join(nb, "node", "left")
@@ -88,8 +90,6 @@ def coauthor_components(rows: DataFrame, max_rounds: int = 200) -> DataFrame:
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError("components did not converge")
     per = (labels.join(authors.select("node", F.col("label").alias("_self")), "node")
            .select(F.col("_self.sur_name").alias("sur_name"),
                    F.col("_self.first_name").alias("first_name"),
@@ -101,7 +101,7 @@ def coauthor_components(rows: DataFrame, max_rounds: int = 200) -> DataFrame:
 
 
 def influence_rank(rows: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                   max_rounds: int = 2000, check_every: int = 10) -> DataFrame:
+                   check_every: int = 10) -> DataFrame:
     """PageRank of authors over undirected, unweighted co-author links.
 
     score(v) = (1-d)/N + d * (sum over linked u of score(u)/links(u) + S/N),
@@ -120,11 +120,10 @@ def influence_rank(rows: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     """
     spark = rows.sparkSession
     work_root(spark)
-    pairs = coauthor_pairs(rows)
-    a = _author_node("sur_name_a", "first_name_a")
-    b = _author_node("sur_name_b", "first_name_b")
-    links = (pairs.select(a.alias("src"), b.alias("dst"))
-             .unionByName(pairs.select(b.alias("src"), a.alias("dst"))))
+    pairs = coauthor_pairs(rows).select(
+        _author_node("sur_name_a", "first_name_a").alias("src"),
+        _author_node("sur_name_b", "first_name_b").alias("dst")).checkpoint()
+    links = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     degree = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("links"))
     names = real_authorships(rows).select(_author_node().alias("node"), "sur_name",
                                           "first_name").distinct()
@@ -143,7 +142,7 @@ def influence_rank(rows: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     lone = 1.0 / n                      # score of each author without links
     base = (1 - damping) / n
     kept = []
-    for i in range(max_rounds):
+    for i in count():
         s = n_dangling * lone
         # every linked author has a linked neighbour, so it receives a share
         new = (weighted.join(ranks.withColumnRenamed("node", "src"), "src")
@@ -165,8 +164,6 @@ def influence_rank(rows: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         kept = []
         if delta < tol:
             break
-    else:
-        raise RuntimeError("ranking did not converge")
     linked = nodes.join(ranks, "node", "left")
     return linked.select("sur_name", "first_name",
                          F.coalesce("score", F.lit(lone)).alias("score"))
