@@ -273,10 +273,12 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     """
     sets = stored(set_hashes(docs, width), "sets")
     families = components(shared_parts(docs, width, percent))
-    speakers = (sets.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-                .join(families, "node")
-                .select("doc_id", "node", "n_shingles", F.col("component").alias("family")))
+    # Stored, so that Spark knows its size and need not shuffle all texts to join a short list.
+    speakers = stored(
+        sets.where("n_shingles > 0").groupBy("node").agg(
+            F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+        .join(families, "node")
+        .select("doc_id", "node", "n_shingles", F.col("component").alias("family")), "speakers")
     members = speakers.join(docs.select("doc_id", "text"), "doc_id").dropDuplicates(["node"])
     found = components(similar_sets(members, width, percent))
     grouped = sets.join(found, "node", "left").withColumn(
@@ -294,5 +296,5 @@ def document_near_copies(spark, data_dir):
 
 def drop_near_copies(spark, docs, data_dir):
     """One document of each near-copy group: the one with the least doc_id."""
-    groups = near_copies(docs).where("doc_id <> component_id").select("doc_id")
+    groups = stored(near_copies(docs).where("doc_id <> component_id").select("doc_id"), "dropped")
     return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
