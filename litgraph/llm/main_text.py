@@ -26,6 +26,8 @@ HIDDEN = {"script", "style", "template", "noscript", "svg", "iframe", "object",
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em",
           "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span",
           "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+#: Elements whose content is plain characters up to their own closing tag.
+RAW_TEXT = {"script", "style", "textarea", "title", "iframe"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
         "track", "wbr"}
 #: Elements and name parts that speak for or against content.
@@ -41,6 +43,8 @@ BOILERPLATE_NAMES = {
 
 MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)"
                     r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in RAW_TEXT - {"script"}}
+SCRIPT_MARK = re.compile(r"<!--(?!-?>)|-->|<(/?)script(?=[\s/>])", re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORD = re.compile(r"[a-z]+")
 SPACE = re.compile(r"\s+")
@@ -71,6 +75,27 @@ class Node:
         self.clue = -1 if above < 0 or own < 0 else max(above, own)
 
 
+def raw_text_end(html: str, tag: str, start: int) -> int:
+    """Where the closing tag of a raw-text element begins; the page's end if there is none.
+
+    Inside a script, a comment may hold a script element of its own.
+    """
+    if tag != "script":
+        end = RAW_END[tag].search(html, start)
+        return end.start() if end else len(html)
+    comment = inner = False
+    for mark in SCRIPT_MARK.finditer(html, start):
+        if mark[1] is None:
+            comment, inner = mark[0] != "-->", inner and mark[0] != "-->"
+        elif not mark[1]:
+            inner = comment
+        elif inner:
+            inner = False
+        else:
+            return mark.start()
+    return len(html)
+
+
 def text_blocks(html: str) -> list[tuple[str, int, Node]]:
     """The page's blocks in order: text, characters inside links, innermost block element."""
     node = Node("html", "", None)
@@ -84,17 +109,21 @@ def text_blocks(html: str) -> list[tuple[str, int, Node]]:
         pieces.clear()
         linked = 0
 
-    for match in MARKUP.finditer(html):
+    match = MARKUP.search(html)
+    while match:
         if not hidden and match.start() > at:
             piece = unescape(html[at:match.start()])
             pieces.append(piece)
             linked += len(piece.strip()) if links else 0
         at = match.end()
         closing, tag = match[1], (match[2] or "").lower()
+        raw = tag in RAW_TEXT and not closing and not match[3].endswith("/") and (
+            not hidden or tag in ("script", "style"))
+        following = MARKUP.search(html, raw_text_end(html, tag, at) if raw else at)
         if hidden:
             hidden = "" if closing and tag == hidden else hidden
         elif not tag:
-            continue
+            pass
         elif tag in HIDDEN and not closing:
             hidden = "" if tag == "head" or match[3].endswith("/") else tag
         elif tag in INLINE:
@@ -113,6 +142,7 @@ def text_blocks(html: str) -> list[tuple[str, int, Node]]:
                     node = node.parent
                 node = Node(tag, match[3], node)
                 links = 0
+        match = following
     if not hidden and at < len(html):
         pieces.append(unescape(html[at:]))
     close_block()

@@ -165,6 +165,16 @@ def test_main_text_leaves_boilerplate_out(spark):
     assert found[2] == found[3] == ""
 
 
+@pytest.mark.parametrize("element", [
+    "<script>for(i=0;i<n;i++)f(i)</script>", "<SCRIPT>if(a<b&&c)d='\"'</Script >",
+    "<script><!-- hide\nf()</script>", "<script><!-- w('<script>x</script>') --></script>",
+    "<style>a:after{content:'<b'}</style>", "<template><script>a<b</script></template>",
+    "<textarea>x <y</textarea>", "<script src=x.js></script>", "<svg><title>x</svg>"])
+def test_text_behind_raw_text_elements_stays(element):
+    page = f"<article><p>The first line.</p>{element}<p>The second line.</p></article>"
+    assert main_text.main_text(page) == "The first line.\nThe second line."
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def headers(tag):
         return f"HTTP/1.1 200 OK\r\nETag: {tag}\r\nContent-Length: 9\r\nAge: 1"
