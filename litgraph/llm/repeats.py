@@ -20,6 +20,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,7 @@ BUCKET_BYTES = 1 << 22
 MERGE_BYTES = 1 << 18
 SHARD = 1 << 16
 COMMON = 8192
+HELD_STRINGS = 1 << 16
 
 _BASE = np.uint64(0xD1342543DE82EF95)
 _UNDO = np.uint64(pow(int(_BASE), -1, 2**64))
@@ -220,6 +222,60 @@ def repeated_starts(texts: list[bytes], sizes: np.ndarray) -> np.ndarray:
     return np.stack([text, found - (ends - lengths)[text]])
 
 
+def cut(batches, buckets: int):
+    """The strings of suspected places, each piece in the bucket where its equals meet.
+
+    ``batches`` holds documents with doc, text (binary) and places; the result
+    has bucket, doc, start, size and bytes.  Strings of common anchors are too
+    many for one bucket, so each goes where its own equals go, and only the first
+    of those met here: the others surely repeat it and travel without bytes.
+    """
+    first = {}
+
+    def packed(rows):
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (
+                pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
+            ["bucket", "doc", "start", "size", "bytes"])
+
+    def firsts():
+        held = list(first.items())
+        first.clear()
+        for i in range(0, len(held), HELD_STRINGS):
+            yield packed([(zlib.crc32(string) % buckets, doc, k, 1, string)
+                          for string, (doc, k) in held[i:i + HELD_STRINGS]])
+
+    for batch in batches:
+        for i in range(0, len(batch), 64):
+            out = []
+            for doc, text, places in zip(*(c.to_pylist() for c in batch.slice(i, 64).columns),
+                                         strict=True):
+                for p in places:
+                    a, n = p["start"], p["size"]
+                    if not p["common"]:
+                        out.append((p["anchor"] % buckets, doc, a, n, text[a:a + n + LENGTH - 1]))
+                        continue
+                    run = a
+                    for k in range(a, a + n):
+                        string, here = text[k:k + LENGTH], (doc, k)
+                        known = first.setdefault(string, here)
+                        if known < here:
+                            continue
+                        if known > here:
+                            first[string] = here
+                            out.append((known[0] % buckets, *known, 1, None))
+                        if run < k:
+                            out.append((doc % buckets, doc, run, k - run, None))
+                        run = k + 1
+                    if run < a + n:
+                        out.append((doc % buckets, doc, run, a + n - run, None))
+                if len(first) > HELD_STRINGS:
+                    yield from firsts()
+            if out:
+                yield packed(out)
+    yield from firsts()
+
+
 def partial_repeats(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     """Runs of strings (doc, start, size) of ``suspects`` that start earlier in another one."""
     size = suspects.agg(F.sum(F.col("size") + LENGTH)).first()[0] or 0
@@ -227,27 +283,11 @@ def partial_repeats(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     wanted = suspects.groupBy("doc").agg(
         F.collect_list(F.struct("start", "size", "anchor", "common")).alias("places"))
 
-    def cut(batches):
-        for batch in batches:
-            for i in range(0, len(batch), 64):
-                out = []
-                for doc, text, places in zip(*(c.to_pylist() for c in batch.slice(i, 64).columns),
-                                             strict=True):
-                    for p in places:
-                        a, n = p["start"], p["size"]
-                        if p["common"]:
-                            # Too many for one task: each string goes where its equals go.
-                            out += [(zlib.crc32(text[k:k + LENGTH]) % buckets, doc, k, 1,
-                                     text[k:k + LENGTH]) for k in range(a, a + n)]
-                        else:
-                            out.append((p["anchor"] % buckets, doc, a, n,
-                                        text[a:a + n + LENGTH - 1]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out, strict=True), (
-                        pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                    ["bucket", "doc", "start", "size", "bytes"])
-
     def compare(table: pa.Table) -> pa.Table:
+        gone = table.filter(pc.is_null(table["bytes"])).select(["doc", "start", "size"])
+        table = table.filter(pc.is_valid(table["bytes"]))
+        if not len(table):
+            return gone
         docs, starts, sizes = (table[c].to_numpy() for c in ("doc", "start", "size"))
         order = np.lexsort((starts, docs))
         again = (np.diff(docs[order], prepend=docs[order[0]] - 1) == 0) & (
@@ -257,12 +297,14 @@ def partial_repeats(docs: DataFrame, suspects: DataFrame) -> DataFrame:
         text, offset = repeated_starts(texts, sizes[order])
         place = starts[order][text] + offset
         heads = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(place, prepend=-9) != 1))
-        return pa.table({"doc": docs[order][text[heads]], "start": place[heads],
-                         "size": np.diff(np.append(heads, len(text)))})
+        return pa.concat_tables([gone, pa.table({
+            "doc": docs[order][text[heads]], "start": place[heads],
+            "size": np.diff(np.append(heads, len(text)))})])
 
     return (wanted.join(docs.select("doc_id", F.col("text").cast("binary").alias("text")),
                         F.col("doc") == F.col("doc_id")).select("doc", "text", "places")
-            .mapInArrow(cut, "bucket int, doc long, start long, size long, bytes binary")
+            .mapInArrow(lambda batches: cut(batches, buckets),
+                        "bucket int, doc long, start long, size long, bytes binary")
             .groupBy("bucket").applyInArrow(compare, "doc long, start long, size long"))
 
 

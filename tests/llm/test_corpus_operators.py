@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +99,32 @@ def test_repeats_are_removed_byte_for_byte(docs, rows, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_strings_of_common_anchors_leave_a_task_once():
+    passage = bytes(range(65, 91)) * 5
+    docs = [(i, b"%03d" % i + passage) for i in (5, 3, *range(6, 300), 4)]
+    places = [{"start": 0, "size": 34, "anchor": 7, "common": True}]
+    batch = pa.RecordBatch.from_pylist([{"doc": i, "text": t, "places": places} for i, t in docs])
+    rows = [r for b in repeats.cut([batch, batch], 16) for r in b.to_pylist()]
+    sent = [r["bytes"] for r in rows if r["bytes"]]
+    assert sorted(sent) == sorted({t[k:k + repeats.LENGTH] for _, t in docs for k in range(34)})
+    gone = {(r["doc"], k) for r in rows if not r["bytes"]
+            for k in range(r["start"], r["start"] + r["size"])}
+    earliest = {}
+    for i, t in sorted(docs):
+        for k in range(34):
+            earliest.setdefault(t[k:k + repeats.LENGTH], (i, k))
+    assert gone == {(i, k) for i, _ in docs for k in range(34)} - set(earliest.values())
+
+
+def test_common_anchors_do_not_change_what_repeats(docs):
+    texts = docs.select("doc_id", "text").where("text is not null")
+    suspects = repeats.find_fragments(texts, 4).where("anchor is not null").cache()
+    found = [{(r.doc, k) for r in repeats.partial_repeats(
+        texts, suspects.withColumn("common", F.lit(common))).collect()
+        for k in range(r.start, r.start + r.size)} for common in (False, True)]
+    assert found[0] and found[0] == found[1]
+
+
 def test_quality_counts_and_limits(docs, rows, nothing):
     for r in quality_rules.judge(docs).collect():
         text = rows[r.doc_id][1] or ""
