@@ -4,8 +4,11 @@ Fixed cut-offs reject whole languages or sources whose texts are simply
 different.  Here every (language, source) group gets its own limits: a KLL
 quantile sketch of each measure is built per group, groups with few documents
 borrow the sketch merged over their language, and the limits are outlier
-fences around the group's middle half.  Two fixed base rules remain: too few
-words, and too much text inside repeated five-word windows.
+fences around the group's middle half.  A text is rejected when it lies beyond
+its limit by more than chance allows for a text of its length, so one odd
+character in a short text, or a few in a long one, do no harm even where the
+whole middle half is alike.  Two fixed base rules remain: too few words, and too
+much text inside repeated five-word windows.
 
 All steps are native column expressions.  Sketches are combined on the map
 side, so a source with a third of all rows costs one sketch per task.
@@ -25,10 +28,12 @@ MAX_REPEATED_PERCENT = 20
 SMALL_GROUP = 100
 FENCE = 3.0
 
-#: Measures with an upper limit, and the least distance of that limit from the median.
-#: The distance keeps groups whose middle half is all alike from rejecting every deviation.
-UPPER = {"symbol_share": 0.08, "capital_share": 0.35, "exclamation_share": 0.10,
-         "duplicate_line_share": 0.40, "mean_word_length": 5.0}
+#: Measures with an upper limit: what is counted, and the size that it is a share of.
+UPPER = {"symbol_share": ("n_symbols", "word_chars"), "capital_share": ("n_capitals", "word_chars"),
+         "exclamation_share": ("n_exclamations", "word_chars"),
+         "duplicate_line_share": ("n_dup_lines", "n_lines"),
+         "mean_word_length": ("word_chars", "n_words")}
+SIZES = ["word_chars", "n_lines", "n_words"]
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -95,47 +100,57 @@ def _text_counts(repeats: bool) -> Column:
     return _let(words, lambda w: _let(lines, lambda found: counted(text, w, found)))
 
 
+def _size(counts: Column, name: str) -> Column:
+    return F.greatest(counts[name], F.lit(1)).cast("double")
+
+
 def _measures(counts: Column) -> dict[str, Column]:
     """The measures that get limits, as shares of a text's words, characters or lines."""
-    chars, words, lines = (F.greatest(counts[c], F.lit(1))
-                           for c in ("word_chars", "n_words", "n_lines"))
-    return {
-        "symbol_share": counts["n_symbols"] / chars,
-        "capital_share": counts["n_capitals"] / chars,
-        "exclamation_share": counts["n_exclamations"] / chars,
-        "duplicate_line_share": counts["n_dup_lines"] / lines,
-        "mean_word_length": counts["word_chars"] / words,
-    }
+    return {name: counts[count] / _size(counts, size) for name, (count, size) in UPPER.items()}
 
 
 def group_limits(docs: DataFrame) -> DataFrame:
     """Upper limits of every measure for each (lang, source) of ``docs``.
 
     Columns: group_lang, group_source, limits (struct with a double per
-    measure).  Documents below the least number of words do not count.  A null
+    measure, and the median of each size).  Documents below the least number of words do not count.  A null
     language or source is a group like any other.
     """
     measured = docs.select(
         F.col("lang").alias("group_lang"), F.col("source").alias("group_source"),
         _let(_text_counts(repeats=False), lambda counts: F.when(
             counts["n_words"] >= MIN_WORDS,
-            F.struct(*(m.alias(name) for name, m in _measures(counts).items())))).alias("of"))
+            F.struct(*(m.alias(name) for name, m in _measures(counts).items()),
+                     *(_size(counts, name).alias(name) for name in SIZES)))).alias("of"))
     own = measured.groupBy("group_lang", "group_source").agg(
         F.count("of").alias("n"),
-        *(F.kll_sketch_agg_double(F.col("of")[name]).alias(name) for name in UPPER))
+        *(F.kll_sketch_agg_double(F.col("of")[name]).alias(name) for name in [*UPPER, *SIZES]))
     shared = own.groupBy(F.col("group_lang").alias("shared_lang")).agg(
-        *(F.kll_merge_agg_double(name).alias(f"shared_{name}") for name in UPPER))
+        *(F.kll_merge_agg_double(name).alias(f"shared_{name}") for name in [*UPPER, *SIZES]))
     joined = own.join(shared, F.col("group_lang").eqNullSafe(F.col("shared_lang")))
 
-    def limit(name: str, least: float) -> Column:
+    def quantile(name: str, share: float) -> Column:
         sketch = F.when(F.col("n") >= SMALL_GROUP, F.col(name)).otherwise(F.col(f"shared_{name}"))
-        low, middle, high = (F.when(F.kll_sketch_get_n_double(sketch) > 0,
-                                    F.kll_sketch_get_quantile_double(sketch, F.lit(q)))
-                             for q in (0.25, 0.5, 0.75))
-        return F.greatest(high + FENCE * (high - low), middle + least).alias(name)
+        return F.when(F.kll_sketch_get_n_double(sketch) > 0,
+                      F.kll_sketch_get_quantile_double(sketch, F.lit(share)))
+
+    def limit(name: str) -> Column:
+        low, high = quantile(name, 0.25), quantile(name, 0.75)
+        return (high + FENCE * (high - low)).alias(name)
+
+    return joined.select("group_lang", "group_source", F.struct(
+        *(limit(name) for name in UPPER),
+        *(quantile(name, 0.5).alias(name) for name in SIZES)).alias("limits"))
 
-    return joined.select("group_lang", "group_source",
-                         F.struct(*(limit(k, v) for k, v in UPPER.items())).alias("limits"))
+
+def _with_chance(limit: Column, size: Column, usual: Column) -> Column:
+    """``limit`` plus FENCE standard errors of a count over ``size``, at most the usual size.
+
+    Texts longer than usual get no narrower limit.  A limit below one count in
+    that size is taken as one, as nothing less can be seen.
+    """
+    size = F.least(size, usual)
+    return limit + FENCE * F.sqrt(F.greatest(limit, 1 / size) / size)
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -153,7 +168,9 @@ def judge(docs: DataFrame) -> DataFrame:
                   | (100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * counts["n_words"]))
         within = F.lit(True)
         for name, measure in _measures(counts).items():
-            within &= F.coalesce(measure <= F.col("limits")[name], F.lit(True))
+            size, limits = UPPER[name][1], F.col("limits")
+            within &= F.coalesce(measure <= _with_chance(
+                limits[name], _size(counts, size), limits[size]), F.lit(True))
         return F.struct(*(counts[c].alias(c) for c in COUNTS), failed.alias("base_failed"),
                         (~failed & within).alias("kept"))
 

@@ -139,6 +139,20 @@ def test_quality_counts_and_limits(docs, rows, nothing):
     assert quality_rules.judge(nothing).count() == 0
 
 
+def test_quality_limits_follow_the_group(spark):
+    def text(i, n, symbols):
+        return " ".join(f"word{(i + 1) * k % 307}{'#' * (k <= symbols)}" for k in range(1, n + 1))
+
+    # Plain texts and texts full of symbols, made up for the test.
+    rows = [(i, text(i, 40 + i % 30, 0), "plain") for i in range(150)]
+    rows += [(i, text(i, 60, 18 + i % 5 * 3), "code") for i in range(150, 300)]
+    rows += [(300, text(7, 50, 1), "plain"), (301, text(7, 12, 2), "plain"),
+             (302, text(7, 80, 30), "plain")]
+    table = spark.createDataFrame([(*r, "en") for r in rows],
+                                  "doc_id long, text string, source string, lang string")
+    assert [r.doc_id for r in quality_rules.judge(table).where("not kept").collect()] == [302]
+
+
 def test_mixing_meets_targets(docs, rows):
     planned = mixing.plan(docs.withColumn("member_of", F.array("source"))).collect()
     taken = Counter()
