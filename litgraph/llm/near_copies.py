@@ -174,6 +174,17 @@ def set_hashes(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node long")
 
 
+def texts_by_set(docs: DataFrame, width: int) -> DataFrame:
+    """One text for each node, the hash of its shingle set."""
+    def run(batches):
+        for batch in batches:
+            nodes = np.array([_set_hash(x) for x in shingle_sets(batch.column(0), width)], np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), batch.column(0)],
+                                             ["node", "text"])
+
+    return docs.select("text").mapInArrow(run, "node long, text string").dropDuplicates(["node"])
+
+
 def shared_parts(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) between the sets that have an equal part.
 
@@ -279,7 +290,11 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
             F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
         .join(families, "node")
         .select("doc_id", "node", "n_shingles", F.col("component").alias("family")), "speakers")
-    members = speakers.join(docs.select("doc_id", "text"), "doc_id").dropDuplicates(["node"])
+    # Sets that only rows without doc_id have are found by their hash.
+    unnamed = speakers.where("doc_id is null").join(
+        texts_by_set(docs.where("doc_id is null"), width), "node")
+    members = speakers.join(docs.select("doc_id", "text"), "doc_id").unionByName(
+        unnamed).dropDuplicates(["node"])
     found = components(similar_sets(members, width, percent))
     grouped = sets.join(found, "node", "left").withColumn(
         "_group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))

@@ -84,6 +84,12 @@ def test_near_copies_reach_the_same_groups_as_all_pairs(docs, rows, width, perce
     assert {r.doc_id: r.n_shingles for r in found} == {i: len(s) for i, s in sets.items()}
 
 
+def test_near_copies_are_linked_through_a_text_without_id(spark):
+    rows = [(i, " ".join(f"w{k}" for k in range(a, a + 20))) for i, a in ((1, 0), (None, 2), (2, 4))]
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 1, 80)
+    assert [r.component_id for r in found.collect()] == [1, 1, 1]
+
+
 def test_repeats_are_removed_byte_for_byte(docs, rows, nothing):
     seen, want = set(), {}
     for i, text, *_ in rows:
