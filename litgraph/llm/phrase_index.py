@@ -94,7 +94,7 @@ def near_places(items: DataFrame, index: DataFrame, width: int, slack: int) -> D
     three are right in place.  Each may be up to ``slack`` positions away from
     where the rarest puts it.
     """
-    anchors = _anchors(items, index, width)
+    anchors = stored(_anchors(items, index, width), "anchors")
     rarest = F.col("rare")[0]
     begins = index.join(broadcast_if_small(anchors.withColumn("term", rarest["term"])), "term").select(
         "item", "doc", (F.col("pos") - rarest["at"]).alias("start"), "rare")
@@ -104,7 +104,9 @@ def near_places(items: DataFrame, index: DataFrame, width: int, slack: int) -> D
         F.explode(F.sequence(F.lit(-slack), F.lit(slack))).alias("off"))
     expected = expected.withColumn("pos", F.col("start") + F.col("at") + F.col("off"))
     alone = expected.where("which is null and off = 0").select(*PLACE, F.lit(True).alias("exact"))
-    found = expected.join(index.select("term", "doc", "pos"), ["term", "doc", "pos"]).groupBy(
+    rare = anchors.select(F.explode(F.slice("rare", 2, 2)["term"]).alias("term")).distinct()
+    found = expected.join(index.select("term", "doc", "pos").join(
+        broadcast_if_small(rare), "term", "left_semi"), ["term", "doc", "pos"]).groupBy(
         *PLACE, "rare").agg(F.count_distinct("which").alias("n"),
                             F.sum((F.col("off") == 0).cast("int")).alias("in_place"))
     others_n = F.size("rare") - 1
@@ -122,7 +124,9 @@ def phrases(items: DataFrame, index: DataFrame, places: DataFrame, width: int) -
     expected = places.where("exact").join(broadcast_if_small(items), "item").select(
         *PLACE, "item_id", F.least(F.size("terms"), F.lit(width)).alias("least"),
         F.posexplode("terms").alias("at", "term")).withColumn("pos", F.col("start") + F.col("at"))
-    found = expected.join(index.select("term", "doc", "pos"), ["term", "doc", "pos"])
+    left = places.where("exact").select("doc").distinct()
+    found = expected.join(index.select("term", "doc", "pos").join(left, "doc", "left_semi"),
+                          ["term", "doc", "pos"])
     in_order = Window.partitionBy(*PLACE).orderBy("at")
     return (found.withColumn("run", F.col("at") - F.row_number().over(in_order))
             .groupBy(*PLACE, "item_id", "least", "run")
