@@ -16,6 +16,8 @@ was stopped between two tables is completed by applying its batch again.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,10 +109,22 @@ class GraphStore:
 def create_store(spark: SparkSession, root: str, records: DataFrame,
                  lexicon: DataFrame) -> GraphStore:
     store = GraphStore(spark, root)
-    store.create(g.build_graph(records, lexicon))
+    store.create(g.build_graph(records, lexicon, stage=stager(spark, fresh_dir(spark, "build"))))
     return store
 
 
+def _authors(wrote: DataFrame) -> DataFrame:
+    """The author vertices that these edges support."""
+    return rec.author_vertices(wrote).select(
+        ids.author_id().alias("id"), "first_name", "sur_name", "affiliations", "n_authorships")
+
+
+def _keywords(present_in: DataFrame) -> DataFrame:
+    """The keyword vertices that these edges support."""
+    return kw.keyword_vertices(present_in).select(
+        ids.keyword_id().alias("id"), "keyword", "tag", "min_count", "n_articles")
+
+
 def merge_records(store: GraphStore, records: DataFrame, lexicon: DataFrame) -> int:
     """Merge new parsed records into the store; returns the changed article count."""
     spark = store.spark
@@ -141,14 +155,91 @@ def merge_records(store: GraphStore, records: DataFrame, lexicon: DataFrame) ->
         return affected, edges
 
     authors, edges = merged_edges("wrote", wrote_new, AUTHOR_KEY)
-    store.replace("authors", authors, rec.author_vertices(edges).select(
-        ids.author_id().alias("id"), "first_name", "sur_name", "affiliations",
-        "n_authorships"))
+    store.replace("authors", authors, _authors(edges))
     keywords, edges = merged_edges("present_in", present_new, KEYWORD_KEY)
-    store.replace("keywords", keywords, kw.keyword_vertices(edges).select(
-        ids.keyword_id().alias("id"), "keyword", "tag", "min_count", "n_articles"))
+    store.replace("keywords", keywords, _keywords(edges))
     store.replace("wrote", keys, wrote_new)
     store.replace("present_in", keys, present_new)
     store.replace("articles", keys, rec.article_vertices(changed).select(
         ids.article_id().alias("id"), *rec.TEXT_FIELDS, "source_key"))
     return n_changed
+
+
+LOSSES = ("label string, key_1 string, key_2 string, key_3 string, outcome string, "
+          "edges_removed long, edges_left long")
+
+
+def withdraw_articles(store: GraphStore, withdrawn: DataFrame) -> DataFrame:
+    """Take the articles with the id triples in ``withdrawn`` out of the store.
+
+    Their edges go with them, and so do authors and keywords left without any
+    edge, placeholders included.  Other authors lose the affiliations of the
+    removed authorships.  Triples that the store doesn't have and repeated ones
+    change nothing; a triple matches only as a whole, null being ''.
+
+    Returns one row for each vertex that lost an edge: label, key_1 to key_3,
+    outcome (removed or kept), edges_removed and edges_left.  What will be lost
+    is worked out and stored before anything is changed, so a withdrawal that is
+    applied again after a stop still reports all of it.
+    """
+    spark = store.spark
+    named = withdrawn.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ARTICLE_KEY))
+    stage = stager(spark, fresh_dir(spark, "withdrawal"))
+    gone = stage(store.table("articles").select(*ARTICLE_KEY, "source_key").join(
+        named.distinct(), ARTICLE_KEY, "left_semi"), "gone")
+    size, mark = gone.agg(F.count("source_key"), F.bit_xor(F.xxhash64(*gone.columns))).first()
+    if not size:
+        return spark.createDataFrame([], LOSSES)
+    keys = gone.select(*ARTICLE_KEY)
+    # The articles table is written last, so after a stop the same articles give the same name.
+    plan = next(path for path in (f"{store.root}/_withdrawals/{size}-{mark}-{i}" for i in count())
+                if not _is_there(spark, f"{path}/done"))
+    if not _is_there(spark, f"{plan}/ready"):
+        _losses(store, keys).write.mode("overwrite").parquet(f"{plan}/losses")
+        spark.range(1).write.mode("overwrite").parquet(f"{plan}/ready")
+    losses = spark.read.schema(LOSSES).parquet(f"{plan}/losses")
+
+    for name, label, edge, vertex_key, vertices in (
+            ("authors", "author", "wrote", AUTHOR_KEY, _authors),
+            ("keywords", "keyword", "present_in", KEYWORD_KEY, _keywords)):
+        hit = losses.where(F.col("label") == label).select(
+            *(F.col(f"key_{i + 1}").alias(c) for i, c in enumerate(vertex_key)))
+        left = (store.table(edge).join(keys, ARTICLE_KEY, "left_anti")
+                .join(hit, vertex_key, "left_semi"))
+        store.replace(name, hit, vertices(left))
+    for name in ("wrote", "present_in", "articles"):
+        store.replace(name, keys, store.table(name).limit(0))
+    spark.range(1).write.mode("overwrite").parquet(f"{plan}/done")
+    return losses
+
+
+def _is_there(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
+def _losses(store: GraphStore, keys: DataFrame) -> DataFrame:
+    """What every vertex loses and keeps when the articles with these triples go."""
+    going = keys.withColumn("_going", F.lit(1))
+
+    def ends(name: str, label: str, vertex_key: list[str]) -> DataFrame:
+        edges = store.table(name).join(going, ARTICLE_KEY, "left").withColumn(
+            "_going", F.coalesce("_going", F.lit(0)))
+        far = [F.col(c) for c in vertex_key] + [F.lit("")] * (3 - len(vertex_key))
+        return edges.select(F.explode(F.array(*(F.struct(
+            F.lit(kind).alias("label"), *(c.alias(f"key_{i + 1}") for i, c in enumerate(key)))
+            for kind, key in ((label, far), ("article", [F.col(c) for c in ARTICLE_KEY])))
+        )).alias("end"), "_going").select("end.*", "_going")
+
+    counts = ends("wrote", "author", AUTHOR_KEY).unionByName(
+        ends("present_in", "keyword", KEYWORD_KEY)).groupBy("label", "key_1", "key_2", "key_3").agg(
+        F.sum("_going").alias("edges_removed"), F.sum(1 - F.col("_going")).alias("edges_left"))
+    return counts.where("edges_removed > 0").select(
+        "label", "key_1", "key_2", "key_3",
+        F.when(F.col("edges_left") > 0, "kept").otherwise("removed").alias("outcome"),
+        "edges_removed", "edges_left")

@@ -70,3 +70,59 @@ def test_stopped_merge_is_completed_by_applying_it_again(spark, full_build, monk
     monkeypatch.undo()
     assert incremental.merge_records(store, frame(spark, REVISION), lexicon(spark)) == 2
     assert content(store.graph()) == full_build
+
+
+def keys(spark, *triples):
+    return spark.createDataFrame(triples, "pmc string, pmid string, doi string")
+
+
+@pytest.fixture(scope="module")
+def without_second(spark):
+    return content(g.build_graph(frame(spark, [FIRST[0], REVISION[1]]), lexicon(spark)))
+
+
+def both_batches(spark, buckets=None):
+    store = incremental.GraphStore(spark, fresh_dir(spark, "store"), buckets)
+    store.create(g.build_graph(frame(spark, [*FIRST, REVISION[1]]), lexicon(spark)))
+    return store
+
+
+LOST = {("article", "PMC2", "", "", "removed", 2, 0), ("author", "Max", "Poe", "", "kept", 1, 1),
+        ("keyword", "stripes", "NNS", "", "kept", 1, 1)}
+
+
+def test_withdrawn_articles_take_what_only_they_supported(spark, without_second):
+    store = both_batches(spark, 64)
+    named = keys(spark, ("PMC2", None, ""), ("PMC2", "", ""), ("PMC9", "", ""), ("PMC1", "1", ""))
+    assert set(map(tuple, incremental.withdraw_articles(store, named).collect())) == LOST
+    assert content(store.graph()) == without_second
+    assert incremental.withdraw_articles(store, named).count() == 0
+    assert content(store.graph()) == without_second
+    lost = incremental.withdraw_articles(store, keys(spark, ("PMC3", "", ""))).collect()
+    assert ("author", "", "", "", "removed", 1, 0) in set(map(tuple, lost))
+    incremental.withdraw_articles(store, keys(spark, ("PMC1", "", "")))
+    assert not any(content(store.graph()).values())
+    assert incremental.merge_records(store, frame(spark, FIRST[1:]), lexicon(spark)) == 1
+    again = incremental.withdraw_articles(store, named).collect()
+    assert set(map(tuple, again)) == {(*r[:4], "removed", r[5], 0) for r in LOST}
+
+
+@pytest.mark.parametrize("written", range(5))
+def test_stopped_withdrawal_is_completed_by_applying_it_again(spark, without_second, monkeypatch,
+                                                              written):
+    store = both_batches(spark)
+    replace, done = store.replace, []
+
+    def stop_after(name, *args):
+        if len(done) == written:
+            raise InterruptedError(name)
+        replace(name, *args)
+        done.append(name)
+
+    named = keys(spark, ("PMC2", "", ""))
+    monkeypatch.setattr(store, "replace", stop_after)
+    with pytest.raises(InterruptedError):
+        incremental.withdraw_articles(store, named)
+    monkeypatch.undo()
+    assert set(map(tuple, incremental.withdraw_articles(store, named).collect())) == LOST
+    assert content(store.graph()) == without_second
