@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import keywords as kw
 from ..operators import records as rec
+from ..operators import related
 from ..operators.ranking import top_k_per_group
 from ..schema import ARTICLE_KEY
 from ..session import fresh_dir
@@ -269,3 +270,29 @@ select cast(floor(log2(degree)) as integer) as bucket,
          as max_bucket_degree,
        count(*) as n_keywords, max(degree) as max_degree
 from deg group by all"""
+
+
+def related_articles(spark, data_dir):
+    """The ten articles whose abstracts are most alike in keywords, for every article."""
+    return related.related_articles(counts(spark, data_dir))
+
+
+def multiword_keywords(spark, data_dir):
+    """Neighbouring content words that belong together, with the strength of their bond."""
+    return related.word_pairs(content_tokens(spark, data_dir))
+
+
+MULTIWORD_KEYWORDS_SQL = f"""
+with {STANDING}, {TOKENS}, {TAGGED}, {KEYWORD_COUNTS}
+, pairs as (
+  select a.token as first_word, b.token as second_word, (a.pmc, a.pmid, a.doi) as article
+  from content a join content b on a.pmc = b.pmc and a.pmid = b.pmid and a.doi = b.doi
+                                   and b.position = a.position + 1),
+firsts as (select first_word, count(*) as n_first from pairs group by first_word),
+seconds as (select second_word, count(*) as n_second from pairs group by second_word),
+counted as (select first_word, second_word, count(*) as n_pairs, count(distinct article) as n_articles
+            from pairs group by first_word, second_word having count(*) >= 5)
+select first_word, second_word, n_pairs, n_articles,
+       ln(n_pairs * (select count(*) from pairs) / (n_first * n_second)) as association
+from counted join firsts using (first_word) join seconds using (second_word)
+where n_pairs * (select count(*) from pairs) > n_first * n_second"""
