@@ -2,7 +2,9 @@
 
 Two sets that are similar enough differ in few shingles, fewer than the parts
 into which the hash range is cut, so at least one part is the same in both.
-Equal parts join documents into families, and only families are compared.
+Sets with enough equal parts form families, and only families are compared.
+A family too large for one task is first compared with one of its members.  All
+that are similar to it need no comparison with each other.
 
 Inside a family an inverted index lists the sets of each shingle in blocks by
 set size, and blocks of sizes that cannot match are skipped.  The overlaps of a
@@ -13,21 +15,23 @@ in which the two differ.
 from __future__ import annotations
 
 import math
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .links import components
+from ..operators.components import components
+from ..operators.joins import attach
 from .tables import read_corpus, stored
 from .words import mix, shingles, utf8_slices, word_hashes
 
 TASK_SHINGLES = 1_000_000
 SIZE_BLOCKS = 8
-COMMON = 64
+COMMON = 8
 BATCH_BYTES = 1 << 23
+PIVOTS = 10
 
 
 def _top(size: int, percent: int) -> tuple[int, int]:
@@ -185,13 +189,17 @@ def texts_by_set(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "node long, text string").dropDuplicates(["node"])
 
 
-def shared_parts(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) between the sets that have an equal part.
+def shared_parts(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) that connect every two sets with enough equal parts to match.
 
-    A matching pair shares more parts than a set has to spare.  So a set whose
-    very common parts, such as those inside a passage of many documents, are no
-    more than its spare ones is not linked by them; a set made of common parts,
-    as in a large group of near copies, is.
+    The second result says how many common parts a set has (a, scheme, held).
+
+    A matching pair shares more parts than a set has to spare.  Parts that few
+    sets have, COMMON at most, are counted for each two of these sets, and only
+    sets with enough of them are linked.  What they lack may be common parts, such
+    as those inside a passage of many documents.  Only a set with more common
+    parts than it can spare is linked by these too, and not with each of the others
+    but with one of them; so it is in a large group of near copies.
     """
     def run(batches):
         for batch in batches:
@@ -209,16 +217,25 @@ def shared_parts(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     parts = docs.select("text").mapInArrow(run, "part long, a long, scheme int")
     same = Window.partitionBy("part")
-    shared = stored(parts.withColumn("b", F.min("a").over(same)).withColumn(
-        "last", F.max("a").over(same)).withColumn("n", F.count("a").over(same))
-        .where("b <> last").drop("last"), "shared_parts")
+    shared = stored(parts.withColumn("n", F.count("a").over(same)).withColumn(
+        "first", F.min("a").over(same)).withColumn("last", F.max("a").over(same))
+        .where("first <> last").drop("first", "last"), "shared_parts")
     common = shared.where(F.col("n") > COMMON)
-    bound = common.groupBy("a", "scheme").agg(F.count("part").alias("held")).where(
-        F.col("held") > F.col("scheme") % 1024)
-    kept = common.drop("b").join(bound, ["a", "scheme"], "left_semi").withColumn(
-        "b", F.min("a").over(same))
-    return (shared.where(F.col("n") <= COMMON).select("a", "b").unionByName(kept.select("a", "b"))
-            .where("a <> b").distinct())
+    held = stored(common.groupBy("a", "scheme").agg(F.count("part").alias("held")), "common_parts")
+
+    spare = F.col("scheme") % 1024
+    kept = common.join(held.where(F.col("held") > spare), ["a", "scheme"], "left_semi").withColumn(
+        "b", F.min("a").over(same)).where("a <> b").select("a", "b").distinct()
+    rare = (shared.where(F.col("n") <= COMMON).join(held, ["a", "scheme"], "left")
+            .groupBy("part").agg(F.collect_set(F.struct(
+                "a", spare.alias("spare"), F.coalesce("held", F.lit(0)).alias("held"))).alias("sets")))
+    pairs = rare.select(F.explode(F.flatten(F.transform("sets", lambda x, i: F.transform(
+        F.slice("sets", i + 2, F.size("sets")), lambda y: F.struct(
+            F.least(x["a"], y["a"]).alias("a"), F.greatest(x["a"], y["a"]).alias("b"),
+            (F.greatest(x["spare"], y["spare"]) - F.least(x["held"], y["held"])).alias("over")))
+    ))).alias("pair")).groupBy("pair").agg(F.count("pair").alias("n"))
+    return pairs.where(F.col("n") > F.greatest(F.col("pair.over"), F.lit(0))).select(
+        "pair.a", "pair.b").unionByName(kept), held
 
 
 def comparisons(members: DataFrame, percent: int) -> DataFrame:
@@ -258,19 +275,108 @@ def comparisons(members: DataFrame, percent: int) -> DataFrame:
             .select(*members.columns, F.explode(tasks).alias("task")))
 
 
+def _from_pivot(width: int, percent: int):
+    """A task that gives the Jaccard distance of its sets from the one marked as pivot."""
+    def run(table: pa.Table) -> pa.Table:
+        sets, marks = shingle_sets(table["text"], width), table["pivot"].to_pylist()
+        pivot = sets[marks.index(True)]
+        rows = np.flatnonzero(~np.array(marks, bool))
+        both = np.array([len(np.intersect1d(sets[i], pivot, True)) for i in rows], np.int64)
+        either = np.array([len(sets[i]) for i in rows], np.int64) + len(pivot) - both
+        return pa.table({
+            "family": table["family"].take(rows), "node": table["node"].take(rows),
+            "b": pa.array([table["node"][marks.index(True)].as_py()] * len(rows), pa.int64()),
+            "distance": 1 - both / np.maximum(either, 1),
+            "similar": 100 * both >= percent * either})
+
+    return run
+
+
+def around_pivots(members: DataFrame, width: int, percent: int
+                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Compare every family in ``members`` with one of its sets, the pivot.
+
+    Returns the links of the sets similar to it, the comparisons that are left
+    between these and the others, and the other members, still to be compared with
+    each other.  As the Jaccard distance is a metric, a set can only match others
+    whose distance from the pivot differs from its own by no more than that of a
+    match.  So most sets near the pivot, and most far ones, need no comparison.
+    """
+    reach = 1 - percent / 100 + 1e-9
+    families = stored(members.groupBy("family").agg(
+        F.count("node").alias("n"), F.max_by("node", F.struct("held", "node")).alias("pivot_node"),
+        F.ceil(F.sum("n_shingles") / TASK_SHINGLES).cast("int").alias("blocks")), "pivots")
+    rows = attach(members, families, ["family"], "n").select(
+        "family", "node", "text", "blocks", (F.col("node") == F.col("pivot_node")).alias("pivot"))
+    pivots = rows.where("pivot").withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = rows.withColumn("block", _block("blocks")).withColumn("pivot", F.lit(False))
+    found = stored(dealt.unionByName(pivots).groupBy("family", "block").applyInArrow(
+        _from_pivot(width, percent), "family long, node long, b long, distance double, "
+        "similar boolean"), "from_pivot")
+
+    nearest = stored(found.groupBy("family").agg(
+        F.count("node").alias("n"), F.min(F.when(~F.col("similar"), F.col("distance")))
+        .alias("nearest")), "nearest")
+    facing = attach(found, nearest, ["family"], "n").where(
+        F.when(F.col("similar"), F.col("distance") >= F.col("nearest") - reach)
+        .otherwise(F.col("distance") <= 2 * reach)).select("node", "similar")
+    facing = stored(members.select("family", "node", "n_shingles").join(facing, "node"), "facing")
+    near, far = (F.ceil(2 * F.sum(F.when(F.col("similar") == side, F.col("n_shingles")))
+                        / TASK_SHINGLES).cast("int") for side in (True, False))
+    blocks = stored(facing.groupBy("family").agg(
+        F.count("node").alias("n"), near.alias("near"), far.alias("far")), "blocks")
+    own = F.when(F.col("similar"), _block("near")).otherwise(_block("far"))
+    others = F.when(F.col("similar"), F.col("far")).otherwise(F.col("near"))
+    tasks = (attach(facing, blocks, ["family"], "n").where("near > 0 and far > 0")
+             .withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
+             .select("family", "node", F.when(F.col("similar"), F.concat_ws("-", own, "other"))
+                     .otherwise(F.concat_ws("-", "other", own)).alias("task")))
+    return (found.where("similar").select(F.col("node").alias("a"), "b"),
+            tasks.join(members.select("node", "text"), "node"),
+            members.join(found.where("not similar").select("node"), "node", "left_semi"))
+
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
+
+
 def similar_sets(members: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) that connect the similar sets of each family.
 
-    ``members`` also has text.  Every similar pair is looked at, but a task only
-    returns the links that join sets not joined before.
+    ``members`` (family, node, n_shingles, held, text) is a stored table.  Families
+    of more than one task are reduced around up to PIVOTS pivots, one after the
+    other.  What is left of them is compared block against block, so every similar
+    pair is found or connected otherwise.  A task only returns the links that join
+    sets not joined before.
     """
     def compare(table: pa.Table) -> pa.Table:
         nodes, sets = table["node"].to_numpy(), shingle_sets(table["text"], width)
         pairs = np.array(spanning(matching(sets, percent), len(sets)), np.int64).reshape(-1, 2)
         return pa.table({"a": nodes[pairs[:, 0]], "b": nodes[pairs[:, 1]]})
 
-    return (comparisons(members, percent).select("family", "task", "node", "text")
-            .groupBy("family", "task").applyInArrow(compare, "a long, b long"))
+    def compared(tasks: DataFrame) -> DataFrame:
+        return tasks.select("family", "task", "node", "text").groupBy("family", "task").applyInArrow(
+            compare, "a long, b long")
+
+    def large(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("family").agg(F.sum("n_shingles").alias("size")).where(
+            F.col("size") > TASK_SHINGLES).select("family")
+
+    found, rest = [], stored(large(members), "large")
+    if not rest.isEmpty():
+        small, left = members.join(rest, "family", "left_anti"), members.join(rest, "family", "left_semi")
+        for _ in range(PIVOTS):
+            links, tasks, others = around_pivots(stored(left, "large"), width, percent)
+            found += [links, compared(tasks)]
+            left = stored(others, "others")
+            rest = stored(large(left), "large")
+            small = small.unionByName(left.join(rest, "family", "left_anti"))
+            left = left.join(rest, "family", "left_semi")
+            if rest.isEmpty():
+                break
+        members = small.unionByName(left)
+    return reduce(DataFrame.unionByName, found, compared(comparisons(members, percent)))
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -283,25 +389,29 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     have no shingles and no links.  Rows with equal texts are always linked.
     """
     sets = stored(set_hashes(docs, width), "sets")
-    families = components(shared_parts(docs, width, percent))
+    links, common = shared_parts(docs, width, percent)
+    families = components(links).join(common.groupBy(F.col("a").alias("node")).agg(
+        F.max("held").alias("held")), "node", "left")
     # Stored, so that Spark knows its size and need not shuffle all texts to join a short list.
     speakers = stored(
         sets.where("n_shingles > 0").groupBy("node").agg(
             F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
         .join(families, "node")
-        .select("doc_id", "node", "n_shingles", F.col("component").alias("family")), "speakers")
+        .select("doc_id", "node", "n_shingles", "held", F.col("component").alias("family")),
+        "speakers")
     # Sets that only rows without doc_id have are found by their hash.
     unnamed = speakers.where("doc_id is null").join(
         texts_by_set(docs.where("doc_id is null"), width), "node")
-    members = speakers.join(docs.select("doc_id", "text"), "doc_id").unionByName(
-        unnamed).dropDuplicates(["node"])
+    members = stored(speakers.join(docs.select("doc_id", "text"), "doc_id").unionByName(
+        unnamed).dropDuplicates(["node"]), "members")
     found = components(similar_sets(members, width, percent))
-    grouped = sets.join(found, "node", "left").withColumn(
-        "_group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
-    least = grouped.where("_group is not null").groupBy("_group").agg(
-        F.min("doc_id").alias("_least"))
-    return grouped.join(least, "_group", "left").select(
-        "doc_id", "n_shingles", F.coalesce("_least", "doc_id").alias("component_id"))
+    grouped = stored(sets.join(found, "node", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "node").alias("_group")), "grouped")
+    least = stored(grouped.groupBy("_group").agg(
+        F.min("doc_id").alias("_least"), F.count("_group").alias("n")), "least")
+    return attach(grouped, least, ["_group"], "n").select(
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("_least", "doc_id"))
+        .otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def document_near_copies(spark, data_dir):

@@ -90,6 +90,20 @@ def test_near_copies_are_linked_through_a_text_without_id(spark):
     assert [r.component_id for r in found.collect()] == [1, 1, 1]
 
 
+def test_copies_near_one_text_are_compared_with_it_alone(spark, monkeypatch):
+    """However many there are, each text is sent once, and none to a second comparison."""
+    monkeypatch.setattr(near_copies, "TASK_SHINGLES", 1000)
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join(words)] + [" ".join(words[:i % 99] + [f"x{i}"] + words[i % 99 + 1:])
+                                 for i in range(80)]
+    members = near_copies.stored(spark.createDataFrame(
+        [(7, i, 96, 9 if i else 99, text) for i, text in enumerate(texts)],
+        "family long, node long, n_shingles long, held long, text string"), "members")
+    links, tasks, others = near_copies.around_pivots(members, 5, 80)
+    assert sorted(map(tuple, links.collect())) == [(i, 0) for i in range(81)]
+    assert tasks.count() == others.count() == 0
+
+
 def test_repeats_are_removed_byte_for_byte(docs, rows, nothing):
     seen, want = set(), {}
     for i, text, *_ in rows:
