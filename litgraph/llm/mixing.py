@@ -76,7 +76,7 @@ class FlowNetwork:
             best, via, queue = {source: 0}, {}, deque([source])
             while queue:
                 a = queue.popleft()
-                for e in self.out[a]:
+                for e in self.out.get(a, ()):
                     b, left, cost = self.edges[e]
                     if left and best[a] + cost < best.get(b, float("inf")):
                         best[b], via[b] = best[a] + cost, e
@@ -114,7 +114,8 @@ def plan(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, repeats: int =
     ``docs`` needs doc_id, text and member_of, the array of its sources, which
     may hold null as a source of its own.  Sources get ``weights`` in turn, in
     code-point order, null last.  A document of several sources reports the
-    size and target of the first.  A repeated doc_id is taken like its twin.
+    size and target of the first.  A repeated doc_id is taken like its twin.  Null
+    and empty texts have no words.  Without documents the plan is empty.
     """
     docs = docs.drop("size", "source_size", "target", "times")
     spark = docs.sparkSession
@@ -197,7 +198,10 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def take_mix(spark, docs, data_dir):
-    """The documents of the mix; one that is taken twice is there twice."""
+    """The documents of the mix; one that is taken twice is there twice.
+
+    Texts without words are never needed to fill a source, but may be taken.
+    """
     planned = plan(docs.withColumn("member_of", F.array("source")))
     copies = F.explode(F.array_repeat(F.lit(True), F.col("times").cast("int")))
     return planned.select(*docs.columns, copies.alias("_copy")).drop("_copy")

@@ -101,11 +101,16 @@ def fit_sigmoid(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 
 
 class QualityModel:
-    """Feature scales, weights and calibration learned from labelled texts."""
+    """Feature scales, weights and calibration learned from labelled texts.
+
+    Where all labels are alike, or there are none, every text gets the same score.
+    """
 
     def __init__(self, sets: list[np.ndarray], good: np.ndarray):
         if not good.any() or good.all():
-            raise ValueError("the labelled sample needs good and bad texts")
+            self.scale, self.weights = np.zeros(FEATURES), np.zeros(FEATURES + 1)
+            self.slope, self.offset = 0.0, float(np.log((good.sum() + 1) / ((~good).sum() + 1)))
+            return
         self.scale = log_ratios(sets, good)
         apart = np.arange(len(sets)) % 4 == 0
         rest = [s for s, a in zip(sets, apart, strict=True) if not a]
@@ -132,7 +137,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMo
 
     Rows are chosen by the hash of their id.  The chosen ids are few by
     construction, so they are sent to the documents and not the other way round.
-    Rows without a label are left out.
+    Rows without a label or id are left out; null and empty texts have no features.
     """
     labels = labels.where("doc_id is not null and quality is not null")
     part = max(1, round(labels.count() / sample))
@@ -151,7 +156,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMo
              .mapInArrow(extract, "id long, good boolean, features array<int>")
              .toArrow().sort_by("id"))
     sets = [s.values.to_numpy() for s in found["features"]]
-    return QualityModel(sets, found["good"].to_numpy())
+    return QualityModel(sets, found["good"].to_numpy().astype(bool))
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -19,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import read_corpus
+from ..operators.lexicon import broadcast_if_small
+from .tables import read_corpus, stored
 
 WHITE_SPACE = r"[ \x09-\x0D]+"
 WINDOW = 5
@@ -122,9 +123,10 @@ def group_limits(docs: DataFrame) -> DataFrame:
             counts["n_words"] >= MIN_WORDS,
             F.struct(*(m.alias(name) for name, m in _measures(counts).items()),
                      *(_size(counts, name).alias(name) for name in SIZES)))).alias("of"))
-    own = measured.groupBy("group_lang", "group_source").agg(
+    own = stored(measured.groupBy("group_lang", "group_source").agg(
         F.count("of").alias("n"),
-        *(F.kll_sketch_agg_double(F.col("of")[name]).alias(name) for name in [*UPPER, *SIZES]))
+        *(F.kll_sketch_agg_double(F.col("of")[name]).alias(name) for name in [*UPPER, *SIZES])),
+        "quality_sketches")
     shared = own.groupBy(F.col("group_lang").alias("shared_lang")).agg(
         *(F.kll_merge_agg_double(name).alias(f"shared_{name}") for name in [*UPPER, *SIZES]))
     joined = own.join(shared, F.col("group_lang").eqNullSafe(F.col("shared_lang")))
@@ -174,7 +176,8 @@ def judge(docs: DataFrame) -> DataFrame:
         return F.struct(*(counts[c].alias(c) for c in COUNTS), failed.alias("base_failed"),
                         (~failed & within).alias("kept"))
 
-    return (docs.join(group_limits(docs), F.col("lang").eqNullSafe(F.col("group_lang"))
+    limits = broadcast_if_small(stored(group_limits(docs), "quality_limits"))
+    return (docs.join(limits, F.col("lang").eqNullSafe(F.col("group_lang"))
                       & F.col("source").eqNullSafe(F.col("group_source")), "left")
             .withColumn("_verdict", _let(_text_counts(repeats=True), verdict))
             .select(*docs.columns, "_verdict.*"))

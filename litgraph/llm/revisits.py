@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 RENEWED = ("age", "cache-control", "content-location", "date", "etag", "expires",
            "last-modified", "vary", "warning")
 #: Query parameters that do not change the page.
-TRACKING = r"^(utm_[^=]*|gclid|fbclid|ref|sessionid)(=|$)"
+TRACKING = r"^(utm_[^=]*|gclid|fbclid|sessionid)(=|$)"
 HOUR = 3600
 
 
@@ -66,7 +66,8 @@ def resolve(records: DataFrame) -> DataFrame:
 
     outcome is 'resolved'; 'changed' if the latest earlier response has another
     entity tag, or no comparable tag and another modification date; or
-    'missing' without an earlier response with status 200.  Only resolved
+    'missing' without an earlier response with status 200.  A revisit with another status
+    than 304 was stored because its payload was the same, so its digest decides.  Only resolved
     records carry merged headers and a digest.  Of responses at the same moment
     the greatest record_id counts.  Records without URL or date stay 'missing';
     a repeated revisit row is resolved once for each repetition.
@@ -109,7 +110,9 @@ def resolve(records: DataFrame) -> DataFrame:
     old, new = F.col("source.fields"), F.col("fields")
     agree = F.coalesce(tag(old) == tag(new), old["last-modified"] == new["last-modified"],
                        F.lit(True))
-    outcome = F.when(F.col("source").isNull(), "missing").when(agree, "resolved").otherwise("changed")
+    same = F.when(F.col("status") != 304, F.col("source.digest") == F.col("payload_digest"))
+    outcome = F.when(F.col("source").isNull(), "missing").when(
+        F.coalesce(same, agree), "resolved").otherwise("changed")
     renewed = F.map_filter(new, lambda name, _: name.isin(*RENEWED))
     merged = F.map_concat(F.map_filter(old, lambda name, _: ~F.map_contains_key(renewed, name)),
                           renewed)

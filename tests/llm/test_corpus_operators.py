@@ -213,6 +213,21 @@ def test_quality_model_separates_held_out_texts(spark):
     assert 0 <= scores[200] == scores[201] <= 1
 
 
+def test_quality_model_without_two_classes(spark, docs):
+    for good, least in (([], 0.5), ([1, 1, 1], 0.7)):
+        labels = spark.createDataFrame(list(enumerate(good)), "doc_id long, quality int")
+        scores = {r.score for r in quality_model.score(docs, quality_model.train(docs, labels))
+                  .select("score").collect()}
+        assert len(scores) == 1 and least <= min(scores) < 1
+
+
+def test_empty_tables_give_empty_results(spark, nothing):
+    assert near_copies.near_copies(nothing).count() == 0
+    assert mixing.take_mix(spark, nothing, "").count() == 0
+    assert main_text.extract(spark.createDataFrame([], "page_id long, html string")).count() == 0
+    assert quality_rules.keep_good(spark, nothing, "").count() == 0
+
+
 def test_main_text_leaves_boilerplate_out(spark):
     page = ("<html><head><title>T</title></head><body><header><a href=/>Home</a></header>"
             "<div class='cookie-notice'>We use cookies.</div><main><h1>A &amp; B</h1>"
@@ -246,7 +261,10 @@ def test_revisits_take_the_latest_earlier_response(spark):
             ("d", "revisit", "https://x.org/p", "2024-01-01 05:00:01", 304, "W/2"),
             ("e", "revisit", "https://x.org/p", "2024-01-02 00:00:00", 304, "3"),
             ("f", "revisit", "https://x.org/p", "2024-01-01 00:00:00", 304, "1"),
-            ("g", "revisit", None, None, 304, "1")]
+            ("g", "revisit", None, None, 304, "1"),
+            ("h", "response", "https://x.org/q?ref=main", "2024-01-01 00:00:00", 200, "1"),
+            ("i", "revisit", "https://x.org/q?ref=dev", "2024-01-01 01:00:00", 304, "1"),
+            ("j", "revisit", "https://x.org/q?ref=main", "2024-01-01 01:00:00", 200, "1")]
     table = spark.createDataFrame(
         [(*r[:5], headers(r[5]), r[0]) for r in rows],
         "record_id string, warc_type string, target_uri string, warc_date string, status int,"
@@ -254,4 +272,6 @@ def test_revisits_take_the_latest_earlier_response(spark):
         "warc_date", F.col("warc_date").cast("timestamp"))
     found = {r.record_id: (r.refers_to, r.outcome) for r in revisits.resolve(table).collect()}
     assert found == {"c": ("a", "resolved"), "d": ("b", "resolved"), "e": ("b", "changed"),
-                     "f": (None, "missing"), "g": (None, "missing")}
+                     "f": (None, "missing"), "g": (None, "missing"), "i": (None, "missing"),
+                     "j": ("h", "changed")}
+    assert revisits.resolve(table.limit(0)).count() == 0
