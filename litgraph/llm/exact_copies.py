@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.lexicon import broadcast_if_small
 from .tables import read_corpus, stored
 
 QUOTIENT_BITS = 8
@@ -97,8 +98,8 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     docs = docs.drop("keep_id", "group_size", "kept", "text_sha256")
     text = F.coalesce(F.col("text"), F.lit(""))
     printed = docs.select("doc_id", text.alias("_text"), F.xxhash64(text).alias("fingerprint"))
-    suspects = repeated_fingerprints(printed.select("fingerprint"), docs.count())
-    same = (printed.join(suspects, "fingerprint", "left_semi")
+    suspects = stored(repeated_fingerprints(printed.select("fingerprint"), docs.count()), "suspects")
+    same = (printed.join(broadcast_if_small(suspects), "fingerprint", "left_semi")
             .groupBy("_text", "doc_id").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("_text").agg(F.max("doc_id").alias("keep_id"), F.sum("n").alias("group_size"),
                                   F.max(F.col("n") > 1).alias("_repeats"))
@@ -107,7 +108,7 @@ def mark_copies(docs: DataFrame) -> DataFrame:
                                 "_repeats"), "copies")
     grouped = F.col("_sha").isNotNull()
     marked = (docs.withColumn("text_sha256", F.sha2(text, 256))
-              .join(groups, F.col("text_sha256") == F.col("_sha"), "left")
+              .join(broadcast_if_small(groups), F.col("text_sha256") == F.col("_sha"), "left")
               .withColumn("kept", ~grouped | F.col("doc_id").eqNullSafe(F.col("keep_id")))
               .withColumn("keep_id", F.when(grouped, F.col("keep_id")).otherwise(F.col("doc_id")))
               .withColumn("group_size", F.coalesce("group_size", F.lit(1).cast("long"))))

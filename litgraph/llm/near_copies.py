@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import components
 from ..operators.joins import attach
+from ..operators.lexicon import broadcast_if_small
 from .tables import read_corpus, stored
 from .words import mix, shingles, utf8_slices, word_hashes
 
@@ -392,7 +393,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     links, common = shared_parts(docs, width, percent)
     families = components(links).join(common.groupBy(F.col("a").alias("node")).agg(
         F.max("held").alias("held")), "node", "left")
-    # Stored, so that Spark knows its size and need not shuffle all texts to join a short list.
+    # A list of the few texts that may have copies, so that not all texts need a shuffle.
     speakers = stored(
         sets.where("n_shingles > 0").groupBy("node").agg(
             F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
@@ -402,8 +403,8 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     # Sets that only rows without doc_id have are found by their hash.
     unnamed = speakers.where("doc_id is null").join(
         texts_by_set(docs.where("doc_id is null"), width), "node")
-    members = stored(speakers.join(docs.select("doc_id", "text"), "doc_id").unionByName(
-        unnamed).dropDuplicates(["node"]), "members")
+    named = broadcast_if_small(speakers).join(docs.select("doc_id", "text"), "doc_id")
+    members = stored(named.unionByName(unnamed).dropDuplicates(["node"]), "members")
     found = components(similar_sets(members, width, percent))
     grouped = stored(sets.join(found, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("_group")), "grouped")
@@ -422,4 +423,4 @@ def document_near_copies(spark, data_dir):
 def drop_near_copies(spark, docs, data_dir):
     """One document of each near-copy group: the one with the least doc_id."""
     groups = stored(near_copies(docs).where("doc_id <> component_id").select("doc_id"), "dropped")
-    return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(broadcast_if_small(groups), "doc_id", "left_anti").select(*docs.columns)
