@@ -237,7 +237,7 @@ def folded_name(c: Column) -> Column:
     from ..functions.text import WHITE_SPACE
     src, dst = _accent_table()
     t = F.lower(F.translate(c, src, dst))
-    return F.regexp_replace(t, rf"[-'.{WHITE_SPACE}]", "")
+    return F.regexp_replace(t, rf"[-'’.{WHITE_SPACE}]", "")
 
 
 def author_name_variants(rows: DataFrame) -> DataFrame:

@@ -161,7 +161,7 @@ def author_name_variants(spark, data_dir):
 
 def _folded(x: str) -> str:
     return (f"regexp_replace(lower(strip_accents({x})), "
-            f"'[-''.{WHITE_SPACE}]', '', 'g')")
+            f"'[-''’.{WHITE_SPACE}]', '', 'g')")
 
 
 AUTHOR_NAME_VARIANTS_SQL = f"""
