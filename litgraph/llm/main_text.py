@@ -2,7 +2,8 @@
 
 A page is cut into text blocks.  A small classifier states what it costs to call
 a block content or boilerplate, from its surrounding elements, their names, its
-links and its length.  These costs are the capacities to the two terminals of a
+links and its length.  Elements laid around the whole article, such as a page-wide
+form, say nothing.  These costs are the capacities to the two terminals of a
 graph; neighbouring blocks, and blocks close in the document tree, are joined by
 edges that cost something to cut.  The minimum cut labels all blocks at once.
 """
@@ -38,41 +39,72 @@ BOILERPLATE_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "consent", "cookie", "cookies", "disqus", "footer", "header", "login", "menu",
     "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related",
-    "replies", "reply", "share", "sharing", "sidebar", "signup", "social", "sponsored",
-    "subscribe", "toolbar", "widget"}
+    "replies", "reply", "sidebar", "signup", "sponsored", "subscribe"}
+#: Names that parts of an article bear too; the blocks around them may overrule these.
+DOUBTFUL_NAMES = {"share", "sharing", "social", "toolbar", "widget"}
+COMMENT_NAMES = {"comment", "comments", "disqus", "replies", "reply"}
 
 MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)"
                     r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in RAW_TEXT - {"script"}}
 SCRIPT_MARK = re.compile(r"<!--(?!-?>)|-->|<(/?)script(?=[\s/>])", re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: Names that say what an element holds or lacks, not what it is.
+FEATURE = re.compile(r"(?:^|\s)(?:has|no|with|without)[-_]\S+")
 WORD = re.compile(r"[a-z]+")
 SPACE = re.compile(r"\s+")
 
 CLUE = 6.0
+DOUBT = 0.4
 NEIGHBOUR = 0.6
 RELATED = 0.4
 
 
 class Node:
-    """An open or closed element with the evidence that it and its parents carry."""
+    """An element with the evidence that it and its parents carry.
 
-    __slots__ = ("tag", "parent", "clue", "article")
+    ``size`` counts the characters outside links in the element, ``lead`` is 2 if it
+    holds the page's main element, 1 if it holds an article or a top heading.
+    """
+
+    __slots__ = ("tag", "parent", "own", "clue", "article", "comments", "size", "lead")
 
     def __init__(self, tag: str, attributes: str, parent: Node | None):
-        self.tag, self.parent = tag, parent
+        self.tag, self.parent, self.size, self.clue = tag, parent, 0, 0.0
         self.article = tag in CONTENT_TAGS or (parent.article if parent else False)
-        own = 0
+        self.lead = 2 if tag == "main" else 1 if tag in ("article", "h1") else 0
+        self.own, names = 0.0, set()
+        if tag not in ("html", "body") and attributes:
+            names = {w for found in NAMES.findall(attributes)
+                     for w in WORD.findall(FEATURE.sub(" ", "".join(found).lower()))}
+        self.comments = bool(names & COMMENT_NAMES)
         if tag in BOILERPLATE_TAGS and not (tag == "header" and parent and parent.article):
-            own = -1
+            self.own = -1.0
         elif tag in CONTENT_TAGS:
-            own = 1
-        if not own and tag not in ("html", "body") and attributes:
-            names = {w for found in NAMES.findall(attributes)
-                     for w in WORD.findall("".join(found).lower())}
-            own = -1 if names & BOILERPLATE_NAMES else 1 if names & CONTENT_NAMES else 0
-        above = parent.clue if parent else 0
-        self.clue = -1 if above < 0 or own < 0 else max(above, own)
+            self.own = 1.0
+        elif names & BOILERPLATE_NAMES:
+            self.own = -1.0
+        elif names & DOUBTFUL_NAMES:
+            self.own = -DOUBT
+        elif names & CONTENT_NAMES:
+            self.own = 1.0
+
+    def is_frame(self, page_size: int) -> bool:
+        """Whether the element is laid around the article, whatever its name says."""
+        return (not self.comments and (self.tag == "form" or self.tag not in BOILERPLATE_TAGS)
+                and (self.lead == 2 or self.lead == 1 and 2 * self.size > page_size))
+
+
+def weigh(nodes: list[Node]) -> None:
+    """Set the clue of every element; ``nodes`` lists parents before their children."""
+    for node in reversed(nodes[1:]):
+        node.parent.size += node.size
+        node.parent.lead = max(node.parent.lead, node.lead)
+    for node in nodes[1:]:
+        own, above = node.own, node.parent.clue
+        if own < 0 and node.is_frame(nodes[0].size):
+            own = 0.0
+        node.clue = min(own, above) if min(own, above) < 0 else max(own, above)
 
 
 def raw_text_end(html: str, tag: str, start: int) -> int:
@@ -99,6 +131,7 @@ def raw_text_end(html: str, tag: str, start: int) -> int:
 def text_blocks(html: str) -> list[tuple[str, int, Node]]:
     """The page's blocks in order: text, characters inside links, innermost block element."""
     node = Node("html", "", None)
+    nodes = [node]
     blocks, pieces, linked, links, at, hidden = [], [], 0, 0, 0, ""
 
     def close_block():
@@ -106,6 +139,7 @@ def text_blocks(html: str) -> list[tuple[str, int, Node]]:
         text = SPACE.sub(" ", "".join(pieces)).strip()
         if text:
             blocks.append((text, linked, node))
+            node.size += max(len(text) - linked, 0)
         pieces.clear()
         linked = 0
 
@@ -141,11 +175,13 @@ def text_blocks(html: str) -> list[tuple[str, int, Node]]:
                 if node.tag == "p" or node.tag == tag == "li":
                     node = node.parent
                 node = Node(tag, match[3], node)
+                nodes.append(node)
                 links = 0
         match = following
     if not hidden and at < len(html):
         pieces.append(unescape(html[at:]))
     close_block()
+    weigh(nodes)
     return blocks
 
 

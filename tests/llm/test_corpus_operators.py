@@ -251,6 +251,34 @@ def test_text_behind_raw_text_elements_stays(element):
     assert main_text.main_text(page) == "The first line.\nThe second line."
 
 
+@pytest.mark.parametrize(("before", "after"), [
+    ("<form action=/page>", "</form>"), ("<div class='layout has-sidebar'>", "</div>"),
+    ("<div class=with-header>", "</div>"), ("<div class='sidebar left'>", "</div>")])
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_elements_around_the_article_do_not_hide_it(before, after, tag):
+    page = (f"<body>{before}<nav><a href=/>Home</a></nav><{tag}><h1>News</h1><p>The first line of "
+            f"the story.</p></{tag}><aside>More</aside><section class=comments><article>Nice!"
+            f"</article></section><form>Mail <input></form>{after}<footer>Imprint</footer>")
+    assert main_text.main_text(page) == "News\nThe first line of the story."
+
+
+def test_comments_longer_than_the_article_stay_out():
+    page = ("<div id=post><h1>News</h1><p>A short story.</p></div><section id=comments><article>"
+            f"<h1>Me</h1><p>{'I have a lot to say. ' * 30}</p></article></section>")
+    assert main_text.main_text(page) == "News\nA short story."
+
+
+def test_the_cut_overrules_a_doubtful_name_between_content():
+    line = "The company now sells every third bicycle in the country, and its rivals expect it to grow."
+    part = f"<div class=market-share><p>{line}</p></div>"
+    story = f"<p>{'It has been a good year. ' * 9}</p>"
+    (text, linked, node), = main_text.text_blocks(part)
+    keep, drop = main_text.costs(text, linked, node)
+    assert keep < drop and main_text.main_text(part) == ""
+    assert line in main_text.main_text(f"<article>{story}{part}{story}</article>").split("\n")
+    assert line not in main_text.main_text(f"<nav>Home</nav>{part}<footer>Imprint</footer>")
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def headers(tag):
         return f"HTTP/1.1 200 OK\r\nETag: {tag}\r\nContent-Length: 9\r\nAge: 1"
