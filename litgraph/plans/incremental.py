@@ -27,7 +27,7 @@ from ..operators import keywords as kw
 from ..operators import records as rec
 from ..functions import ids
 from ..schema import ARTICLE_KEY, AUTHOR_KEY, KEYWORD_KEY
-from ..session import fresh_dir, stager
+from ..session import fresh_dir, is_stored, stager
 
 BUCKETS = 64
 TABLE_KEYS = {"articles": ARTICLE_KEY, "authors": AUTHOR_KEY, "keywords": KEYWORD_KEY,
@@ -193,8 +193,8 @@ def withdraw_articles(store: GraphStore, withdrawn: DataFrame) -> DataFrame:
     keys = gone.select(*ARTICLE_KEY)
     # The articles table is written last, so after a stop the same articles give the same name.
     plan = next(path for path in (f"{store.root}/_withdrawals/{size}-{mark}-{i}" for i in count())
-                if not _is_there(spark, f"{path}/done"))
-    if not _is_there(spark, f"{plan}/ready"):
+                if not is_stored(spark, f"{path}/done"))
+    if not is_stored(spark, f"{plan}/ready"):
         _losses(store, keys).write.mode("overwrite").parquet(f"{plan}/losses")
         spark.range(1).write.mode("overwrite").parquet(f"{plan}/ready")
     losses = spark.read.schema(LOSSES).parquet(f"{plan}/losses")
@@ -213,16 +213,6 @@ def withdraw_articles(store: GraphStore, withdrawn: DataFrame) -> DataFrame:
     return losses
 
 
-def _is_there(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
-
-
 def _losses(store: GraphStore, keys: DataFrame) -> DataFrame:
     """What every vertex loses and keeps when the articles with these triples go."""
     going = keys.withColumn("_going", F.lit(1))

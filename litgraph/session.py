@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -56,6 +57,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}{sep}{name}.parquet"
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been written to ``path``."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def stager(spark: SparkSession, root: str):
     """A ``stage(df, name)`` function writing Parquet below ``root``.
 
