@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import keywords as kw
 from ..operators import records as rec
 from ..operators import related
+from ..operators import topics
 from ..operators.ranking import top_k_per_group
 from ..schema import ARTICLE_KEY
 from ..session import fresh_dir
@@ -277,6 +278,11 @@ def related_articles(spark, data_dir):
     return related.related_articles(counts(spark, data_dir))
 
 
+def article_topics(spark, data_dir):
+    """Every article's mix of the topics that run through the abstracts, with their keywords."""
+    return topics.article_topics(counts(spark, data_dir))
+
+
 def multiword_keywords(spark, data_dir):
     """Neighbouring content words that belong together, with the strength of their bond."""
     return related.word_pairs(content_tokens(spark, data_dir))
