@@ -15,6 +15,7 @@ from ..sources.tables import tagged_tokens
 from .records import standing
 
 HELD_OUT_EVERY = 10
+ABSTRACTS_AT_ONCE = 256
 
 
 def split_gold(gold: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -72,14 +73,16 @@ def annotate_with(abstracts: DataFrame, load_model: Callable[[], Callable]) -> D
 
     ``load_model()`` runs once per task and returns ``tag(texts)``, which
     takes a list of abstract texts and returns, for each, a list of
-    (token, tag, pos, is_stop, is_punct) tuples.  Abstracts are tagged a
-    batch at a time, so a model that benefits from batching gets it.
+    (token, tag, pos, is_stop, is_punct) tuples.  Up to ABSTRACTS_AT_ONCE
+    abstracts are tagged at a time, so a model that benefits from batching gets
+    it, and a task never holds the tokens of more.
     """
     import pandas as pd
 
     def run(batches):
         tag = load_model()
-        for b in batches:
+        for b in (b[i:i + ABSTRACTS_AT_ONCE] for b in batches
+                  for i in range(0, len(b), ABSTRACTS_AT_ONCE)):
             out = []
             for (pmc, pmid, doi), toks in zip(
                     zip(b["pmc"], b["pmid"], b["doi"]), tag(list(b["abstract"]))):
