@@ -1,5 +1,6 @@
 """What a task holds, and what is shuffled, must not grow faster than the tables."""
 
+from litgraph.operators import graph, keywords
 from litgraph.plans import tagging
 
 RECORD = ("pmc string, pmid string, doi string, full_title string, publication_year string, "
@@ -13,6 +14,35 @@ def standing(spark, n):
         [(str(i), "", "", "title", "2001", f"cell number {i}") for i in range(n)], RECORD)
 
 
+def test_abstracts_are_dealt_to_more_tasks_the_more_there_are(spark, monkeypatch):
+    monkeypatch.setattr(keywords, "ABSTRACTS_PER_TASK", 2, raising=False)
+    articles = standing(spark, 60)
+    lexicon = spark.createDataFrame([("cell", "NN", "NOUN", False)],
+                                    "word string, tag string, pos string, is_stop boolean")
+    counts = keywords.keyword_counts_of(articles, lexicon)
+    assert counts.rdd.getNumPartitions() == 30
+    assert counts.count() == 180
+    rows = articles.selectExpr("pmc", "pmid", "doi", "1 as priority", "'' as first_name", "'' as sur_name")
+    assert graph.article_adjacency(articles, rows, counts).rdd.getNumPartitions() == 30
+
+
+def test_keywords_are_paired_in_more_tasks_the_more_there_are(spark, monkeypatch):
+    monkeypatch.setattr(keywords, "KEYWORDS_PER_TASK", 4, raising=False)
+    dealt = []
+
+    def watched(df, keys, rows=0, rows_per_task=1, real=keywords.by_key_for_fanout):
+        out = real(df, keys, rows, rows_per_task)
+        dealt.append(out.rdd.getNumPartitions())
+        return out
+
+    monkeypatch.setattr(keywords, "by_key_for_fanout", watched)
+    counts = spark.createDataFrame([(str(i), "", "", word, "NN", 1) for i in range(40)
+                                    for word in ("cell", "number")],
+                                   "pmc string, pmid string, doi string, keyword string, tag string, count int")
+    assert [r.n_articles for r in keywords.keyword_cooccurrence(counts).collect()] == [40]
+    assert dealt == [20]
+
+
 def test_a_model_gets_a_bounded_number_of_abstracts(spark):
     def load():
         return lambda texts: [[(str(len(texts)), "NN", "NOUN", False, False)] for _ in texts]
