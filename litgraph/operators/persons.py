@@ -34,7 +34,7 @@ def disambiguate(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     stage = stager(spark, fresh_dir(spark, "persons"))
     mentions = stage(real_authorships(rows).withColumn(
-        "mention", key_hash(*AUTHOR_KEY, *ARTICLE_KEY)), "mentions")
+        "mention", F.xxhash64(*AUTHOR_KEY, *ARTICLE_KEY)), "mentions")
     names = stage(mentions.groupBy(*AUTHOR_KEY).agg(
         F.count("mention").alias("n"), (F.count("mention") > 1).alias("repeated")), "names")
     repeated = stage(attach(mentions, names, AUTHOR_KEY, "n").where("repeated").drop("repeated"),
@@ -46,10 +46,10 @@ def disambiguate(rows: DataFrame) -> DataFrame:
         (F.col("first_name") != F.col("other_first_name"))
         | (F.col("sur_name") != F.col("other_sur_name"))).select(
         F.col("mention").alias("a"),
-        key_hash(F.lit("author"), *AUTHOR_KEY, *(f"other_{c}" for c in AUTHOR_KEY)).alias("b"))
+        F.xxhash64(F.lit("author"), *AUTHOR_KEY, *(f"other_{c}" for c in AUTHOR_KEY)).alias("b"))
     with_affiliation = rows.where("affiliation <> ''").select(
-        key_hash(*AUTHOR_KEY, *ARTICLE_KEY).alias("a"),
-        key_hash(F.lit("affiliation"), *AUTHOR_KEY, "affiliation").alias("b"))
+        F.xxhash64(*AUTHOR_KEY, *ARTICLE_KEY).alias("a"),
+        F.xxhash64(F.lit("affiliation"), *AUTHOR_KEY, "affiliation").alias("b"))
     found = components(with_author.unionByName(with_affiliation))
 
     grouped = stage(mentions.join(found.withColumnRenamed("node", "mention"), "mention", "left")

@@ -1,6 +1,6 @@
 """What a task holds, and what is shuffled, must not grow faster than the tables."""
 
-from litgraph.operators import graph, keywords
+from litgraph.operators import graph, keywords, persons
 from litgraph.plans import tagging
 
 RECORD = ("pmc string, pmid string, doi string, full_title string, publication_year string, "
@@ -14,6 +14,12 @@ def standing(spark, n):
         [(str(i), "", "", "title", "2001", f"cell number {i}") for i in range(n)], RECORD)
 
 
+def authorships(spark):
+    """Authors made up for the test."""
+    return spark.createDataFrame([(str(i), "", "", name, "Test", "Institute")
+                                  for i in range(6) for name in ("A", "B", f"C{i}")], AUTHORSHIP)
+
+
 def test_abstracts_are_dealt_to_more_tasks_the_more_there_are(spark, monkeypatch):
     monkeypatch.setattr(keywords, "ABSTRACTS_PER_TASK", 2, raising=False)
     articles = standing(spark, 60)
@@ -49,3 +55,11 @@ def test_a_model_gets_a_bounded_number_of_abstracts(spark):
 
     sizes = [int(r.token) for r in tagging.annotate_with(standing(spark, 700).coalesce(1), load).collect()]
     assert len(sizes) == 700 and max(sizes) <= 256
+
+
+def test_mentions_are_linked_by_short_ids(spark, monkeypatch):
+    linked = []
+    monkeypatch.setattr(persons, "components", lambda links, real=persons.components: (
+        linked.append(dict(links.dtypes)), real(links))[1])
+    assert persons.disambiguate(authorships(spark)).count() == 18
+    assert linked == [{"a": "bigint", "b": "bigint"}]
