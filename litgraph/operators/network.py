@@ -121,11 +121,11 @@ def influence_rank(rows: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     spark = rows.sparkSession
     work_root(spark)
     pairs = coauthor_pairs(rows).select(
-        _author_node("sur_name_a", "first_name_a").alias("src"),
-        _author_node("sur_name_b", "first_name_b").alias("dst")).checkpoint()
+        F.xxhash64("sur_name_a", "first_name_a").alias("src"),
+        F.xxhash64("sur_name_b", "first_name_b").alias("dst")).checkpoint()
     links = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     degree = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("links"))
-    names = real_authorships(rows).select(_author_node().alias("node"), "sur_name",
+    names = real_authorships(rows).select(F.xxhash64("sur_name", "first_name").alias("node"), "sur_name",
                                           "first_name").distinct()
     nodes = (names.join(degree, "node", "left")
              .select("node", "sur_name", "first_name",
@@ -135,8 +135,10 @@ def influence_rank(rows: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     n, n_dangling = counts["n"], counts["nd"] or 0
     if n == 0:
         return nodes.select("sur_name", "first_name", F.lit(0.0).alias("score"))
-    weighted = (links.join(degree.withColumnRenamed("node", "src"), "src")
-                .select("src", "dst", (F.lit(1.0) / F.col("links")).alias("w")).checkpoint())
+    # Stored by source, so that the rounds only shuffle scores and not the links.
+    weighted = by_key_for_fanout(
+        links.join(degree.withColumnRenamed("node", "src"), "src")
+        .select("src", "dst", (F.lit(1.0) / F.col("links")).alias("w")), ["src"]).checkpoint()
     ranks = (nodes.where(F.col("links") > 0)
              .select("node", F.lit(1.0 / n).alias("score")).checkpoint())
     lone = 1.0 / n                      # score of each author without links

@@ -1,6 +1,6 @@
 """What a task holds, and what is shuffled, must not grow faster than the tables."""
 
-from litgraph.operators import graph, keywords, persons
+from litgraph.operators import graph, keywords, network, persons
 from litgraph.plans import tagging
 
 RECORD = ("pmc string, pmid string, doi string, full_title string, publication_year string, "
@@ -63,3 +63,12 @@ def test_mentions_are_linked_by_short_ids(spark, monkeypatch):
         linked.append(dict(links.dtypes)), real(links))[1])
     assert persons.disambiguate(authorships(spark)).count() == 18
     assert linked == [{"a": "bigint", "b": "bigint"}]
+
+
+def test_links_between_authors_are_stored_by_source(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(network, "by_key_for_fanout", lambda df, keys, real=network.by_key_for_fanout: (
+        dealt.append((keys, dict(df.dtypes).get("src"))), real(df, keys))[1])
+    scores = network.influence_rank(authorships(spark)).collect()
+    assert abs(sum(r.score for r in scores) - 1) < 1e-6
+    assert dealt[-1] == (["src"], "bigint")
