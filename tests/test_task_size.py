@@ -32,6 +32,15 @@ def test_abstracts_are_dealt_to_more_tasks_the_more_there_are(spark, monkeypatch
     assert graph.article_adjacency(articles, rows, counts).rdd.getNumPartitions() == 30
 
 
+def test_abstracts_stay_dealt_out_after_an_aggregation_by_article(spark):
+    articles = standing(spark, 60).groupBy("pmc", "pmid", "doi").agg({"abstract": "max"}).withColumnRenamed(
+        "max(abstract)", "abstract")
+    lexicon = spark.createDataFrame([("cell", "NN", "NOUN", False)],
+                                    "word string, tag string, pos string, is_stop boolean")
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert keywords.keyword_counts_of(articles, lexicon).rdd.getNumPartitions() > least
+
+
 def test_keywords_are_paired_in_more_tasks_the_more_there_are(spark, monkeypatch):
     monkeypatch.setattr(keywords, "KEYWORDS_PER_TASK", 4, raising=False)
     dealt = []
