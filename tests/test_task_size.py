@@ -1,6 +1,7 @@
 """What a task holds, and what is shuffled, must not grow faster than the tables."""
 
-from litgraph.operators import graph, keywords, network, persons
+from litgraph.operators import graph, graphson, keywords, network, persons
+from litgraph.plans import graphson as exports
 from litgraph.plans import tagging
 
 RECORD = ("pmc string, pmid string, doi string, full_title string, publication_year string, "
@@ -41,6 +42,15 @@ def test_abstracts_stay_dealt_out_after_an_aggregation_by_article(spark):
     assert keywords.keyword_counts_of(articles, lexicon).rdd.getNumPartitions() > least
 
 
+def test_documents_are_dealt_to_more_tasks_the_more_lines_there_are(spark, monkeypatch):
+    monkeypatch.setattr(graphson, "LINES_PER_TASK", 2, raising=False)
+    # Export lines made up for the test.
+    lines = spark.createDataFrame([(i, "f", f'{{"id":"art-{i}","label":"article"}}') for i in range(60)],
+                                  "line_id long, file string, line string")
+    docs, _ = exports._docs_and_edges(lines)
+    assert docs.rdd.getNumPartitions() == 30 and docs.count() == 60
+
+
 def test_keywords_are_paired_in_more_tasks_the_more_there_are(spark, monkeypatch):
     monkeypatch.setattr(keywords, "KEYWORDS_PER_TASK", 4, raising=False)
     dealt = []
