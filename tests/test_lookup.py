@@ -119,3 +119,23 @@ def test_author_with_many_affiliations_and_publications(spark):
     articles = jobs.publications(graph, probes).collect()
     assert {(r.probe_id, r.pmc, r.full_title, r.priority) for r in articles} == {
         (1, f"PMC{i}", f"title {i}", 1) for i in range(n)}
+
+
+def test_many_probes_of_an_author_are_unfolded_after_the_last_join(spark):
+    # Articles and authors made up for the test: Jo Kim wrote all of them, the others one each.
+    n = 40
+    records = spark.createDataFrame(
+        [(f"k{i}", "", f"PMC{i}", "", f"title {i}", "2001", "",
+          [("Kim", ["Jo"], None), (f"Lee{i}", ["Al"], None)], []) for i in range(n)],
+        schema.ARTICLE_RECORDS)
+    probe = dict.fromkeys(schema.LOOKUP_PROBES.names)
+    names = ["Kim"] * 30 + ["Lee3", "Nobody"]
+    probes = spark.createDataFrame(
+        [{**probe, "probe_id": i, "label": "author", "sur_name": name} for i, name in enumerate(names)],
+        schema.LOOKUP_PROBES)
+    found = jobs.publications(g.build_graph(records, spark.createDataFrame([], schema.TAG_LEXICON)), probes)
+    rows = [(r.probe_id, r.sur_name, r.pmc, r.full_title, r.priority) for r in found.collect()]
+    assert sorted(rows) == sorted([(p, "Kim", f"PMC{i}", f"title {i}", 1) for p in range(30) for i in range(n)]
+                                  + [(30, "Lee3", "PMC3", "title 3", 2)])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.find("Generate explode(_probes") < plan.find("Join")
